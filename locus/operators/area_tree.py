@@ -227,3 +227,102 @@ def sorted_level_names(nodes: DataFrame) -> DataFrame:
     ).distinct()
     w = Window.partitionBy("level").orderBy("name")
     return names.withColumn("rank", F.row_number().over(w).cast("bigint"))
+
+
+def repair_tree(nodes: DataFrame) -> DataFrame:
+    """Merge same-name siblings top-down and rebuild every node ID from its path.
+
+    At levels 2-4, siblings with equal names under one (already merged) parent
+    merge into one survivor: the copy with most direct children, then one whose
+    stored ID lacks its level prefix, then the earliest in pooled order. The
+    copies' children are pooled in that copy order, each copy's in stored
+    order, and merged in turn at the next level. Districts never merge. A
+    survivor keeps its name and code; siblings are positioned by the first
+    appearance of their name in the pooled order.
+
+    Returns level, id, name, code, parent_id (null for districts), position,
+    the four path names and new node_key/parent_key for nesting. Each level is
+    written to the checkpoint folder; the tables are the size of the tree.
+    """
+    kids = (
+        nodes.filter(F.col("parent_key").isNotNull())
+        .groupBy(F.col("parent_key").alias("node_key"))
+        .agg(F.count(F.lit(1)).alias("__kids"))
+    )
+    base = nodes.join(kids, "node_key", "left").withColumn("__kids", F.coalesce("__kids", F.lit(0)))
+    base = reliable_checkpoint(base)
+    districts = base.filter(F.col("level") == 1).select(
+        F.lit(1).cast("bigint").alias("level"),
+        text.node_id("district", [F.col("name")]).alias("id"),
+        "name",
+        "code",
+        F.lit(None).cast("string").alias("parent_id"),
+        "position",
+        F.col("name").alias("district"),
+        *[F.lit(None).cast("string").alias(n) for n in _NAMES[1:]],
+        F.col("node_key").alias("new_key"),
+        F.lit(None).cast("array<bigint>").alias("new_parent_key"),
+    )
+    # orig node_key -> survivor (new key, id, path) and the copy's rank in its group
+    mapping = base.filter(F.col("level") == 1).select(
+        F.col("node_key").alias("__orig"),
+        F.col("node_key").alias("__snew"),
+        text.node_id("district", [F.col("name")]).alias("__sid"),
+        F.array("name").alias("__spath"),
+        F.lit(1).alias("__crank"),
+    )
+    out = [districts]
+    for level in (2, 3, 4):
+        lvname = _NAMES[level - 1]
+        prefix = config.LEVEL_ID_PREFIX[lvname]
+        lv = base.filter(F.col("level") == level).join(mapping, F.col("parent_key") == F.col("__orig"))
+        lv = lv.withColumn("__pooled", F.struct(F.col("__crank").alias("c"), F.col("position").alias("p")))
+        grp = Window.partitionBy("__snew", "name")
+        pref = Window.partitionBy("__snew", "name").orderBy(
+            F.col("__kids").desc(), F.col("id").startswith(prefix).asc(), F.col("__pooled").asc()
+        )
+        lv = lv.withColumn("__rank", F.row_number().over(pref)).withColumn("__first", F.min("__pooled").over(grp))
+        lv = lv.withColumn(
+            "__pos", F.dense_rank().over(Window.partitionBy("__snew").orderBy("__first", "name")).cast("bigint")
+        )
+        lv = reliable_checkpoint(lv)
+        surv = lv.filter(F.col("__rank") == 1).select(
+            "__snew", "name", "code", "__pos", "__sid", "__spath", "node_key"
+        )
+        path = F.concat("__spath", F.array("name"))
+        new_id = F.concat(F.lit(prefix), F.array_join(F.transform(path, lambda n: text.slug(n)), "-"))
+        surv = surv.select(
+            "*",
+            path.alias("__path"),
+            new_id.alias("__newid"),
+            F.concat("__snew", F.array("__pos")).alias("__newkey"),
+        )
+        out.append(
+            surv.select(
+                F.lit(level).cast("bigint").alias("level"),
+                F.col("__newid").alias("id"),
+                "name",
+                "code",
+                F.col("__sid").alias("parent_id"),
+                F.col("__pos").alias("position"),
+                *[F.when(F.size("__path") > i, F.element_at("__path", i + 1)).alias(_NAMES[i]) for i in range(4)],
+                F.col("__newkey").alias("new_key"),
+                F.col("__snew").alias("new_parent_key"),
+            )
+        )
+        mapping = reliable_checkpoint(
+            lv.join(
+                surv.select("__snew", "name", F.col("__newkey").alias("__to"), F.col("__newid").alias("__toid"), F.col("__path").alias("__topath")),
+                ["__snew", "name"],
+            ).select(
+                F.col("node_key").alias("__orig"),
+                F.col("__to").alias("__snew"),
+                F.col("__toid").alias("__sid"),
+                F.col("__topath").alias("__spath"),
+                F.col("__rank").alias("__crank"),
+            )
+        )
+    result = out[0]
+    for o in out[1:]:
+        result = result.unionByName(o)
+    return result.withColumnRenamed("new_key", "node_key").withColumnRenamed("new_parent_key", "parent_key")
