@@ -22,12 +22,9 @@ def fallback_column_name(header: Column) -> Column:
     """
     s = header
     for p in config.FALLBACK_PREFIXES:
-        s = let(s, lambda x, p=p: F.when(x.startswith(p), F.substring(x, len(p) + 1, 1 << 30)).otherwise(x))
+        s = let(s, _drop_prefix(p))
     for suf in config.FALLBACK_SUFFIXES:
-        s = let(
-            s,
-            lambda x, suf=suf: F.when(x.endswith(suf), F.substring(x, F.lit(1), F.char_length(x) - F.lit(len(suf)))).otherwise(x),
-        )
+        s = let(s, _drop_suffix(suf))
     for full, short in config.FALLBACK_ABBREVIATIONS:
         s = F.replace(s, F.lit(full), F.lit(short))
     s = F.regexp_replace(s, r"(?U)[^\p{L}\p{Nd}_\s]", "")
@@ -39,6 +36,14 @@ def fallback_column_name(header: Column) -> Column:
     return F.coalesce(F.nullif(s, F.lit("")), F.lit("unknown_column"))
 
 
+def _drop_prefix(p: str):
+    return lambda x: F.when(x.startswith(p), F.substring(x, len(p) + 1, 1 << 30)).otherwise(x)
+
+
+def _drop_suffix(suf: str):
+    return lambda x: F.when(x.endswith(suf), F.substring(x, F.lit(1), F.char_length(x) - F.lit(len(suf)))).otherwise(x)
+
+
 def _glob_to_like(pattern: str) -> str:
     out = []
     for ch in pattern:
@@ -78,9 +83,13 @@ def standardize_catalog_headers(catalog: DataFrame) -> DataFrame:
     Names that collide within a file get '_2', '_3', ... in header order.
     """
     dt = classify.data_type(F.col("file_name"), F.col("columns"), F.col("first_row"))
-    th = classify.theme(F.col("file_name"), F.col("columns"))["thematic_area"]
-    cells = catalog.select(
-        "file_name", dt.alias("data_type"), th.alias("thematic_area"), F.posexplode("columns").alias("__pos", "header")
+    th = classify.theme(F.col("file_name"), F.col("columns"))
+    labelled = catalog.select("file_name", "columns", dt.alias("data_type"), th.alias("__theme"))
+    cells = labelled.select(
+        "file_name",
+        "data_type",
+        F.col("__theme.thematic_area").alias("thematic_area"),
+        F.posexplode("columns").alias("__pos", "header"),
     )
     named = cells.select(
         "file_name",

@@ -42,7 +42,9 @@ def upsert_counts(stored: DataFrame, batch: DataFrame, key: str = "facility_id")
     )
 
 
-def duplicate_ids(registry: DataFrame, key: str = "facility_id", where: str = "subcounty") -> DataFrame:
+def duplicate_ids(
+    registry: DataFrame, key: str = "facility_id", where: str = "subcounty", output: str = "subcounties"
+) -> DataFrame:
     """Every key stored more than once: copies, distinct `where` values, rows a dedup removes.
 
     The set of places is aggregated partially on the map side, so a key held by
@@ -50,7 +52,7 @@ def duplicate_ids(registry: DataFrame, key: str = "facility_id", where: str = "s
     """
     return (
         registry.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set(where)).alias(f"{where}s"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.array_sort(F.collect_set(where)).alias(output))
         .filter(F.col("copies") > 1)
         .withColumn("rows_removed", F.col("copies") - 1)
     )
