@@ -1 +1,35 @@
-"""plans."""
+"""Pipelines and jobs.
+
+Pipelines compose operators and write their outputs; jobs take
+(spark, data_dir), read the landed tables under data_dir and return one
+DataFrame. Some jobs have reference SQL (DuckDB dialect) in a `.sql` file
+beside them, stating what they return; `reference_sql` loads it.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+# Query name -> file of its reference SQL in this folder.
+REFERENCE_SQL = {
+    "validate_totals": "institution_totals_check",
+    "validate_coordinates": "coordinate_status",
+    "first_row_per_file": "first_district_per_file",
+    "rows_per_file_summary": "enrolment_rows_per_file",
+    "exact_duplicate_facilities": "exact_facility_repeats",
+    "duplicate_registry_ids": "repeated_registry_ids",
+    "cross_reference_districts": "known_districts",
+    "extract_places": "survey_place_names",
+    "classify_institution_level": "file_school_level",
+    "classify_file_type": "file_data_type",
+    "classify_theme": "file_theme",
+    "batch_file_status": "delivery_routing",
+    "validate_against_master": "master_list_check",
+    "unique_schools": "first_school_per_key",
+    "flatten_area_tree": "tree_nodes",
+}
+
+
+def reference_sql(file_name: str) -> str:
+    """The text of `<file_name>.sql` beside the jobs."""
+    return resources.files(__name__).joinpath(f"{file_name}.sql").read_text(encoding="utf-8")
