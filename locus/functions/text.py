@@ -44,6 +44,16 @@ def collapse_ws(c: Column | str) -> Column:
     return strip_ws(F.regexp_replace(_col(c), rf"{_WS}+", " "))
 
 
+def words(c: Column | str) -> Column:
+    """Non-empty white-space separated words.
+
+    White-space runs are first turned into one space by a regular expression
+    compiled once per task; splitting on a single space then needs no regular
+    expression per row.
+    """
+    return F.filter(F.split(F.regexp_replace(_col(c), rf"{_WS}+", " "), " "), lambda w: w != "")
+
+
 def camel_case(c: Column | str) -> Column:
     """Camel case: keep upper-case words of up to three characters, capitalise the rest.
 
@@ -53,15 +63,13 @@ def camel_case(c: Column | str) -> Column:
     gets an upper-case first character and lower-case rest ('HCII' -> 'Hcii').
     Null stays null; applying it twice changes nothing.
     """
-    words = F.filter(F.split(_col(c), rf"{_WS}+"), lambda w: w != "")
-
     def fmt(w: Column) -> Column:
         keep = (F.char_length(w) <= 3) & w.rlike(r"^[^\p{Ll}\p{Lt}]*\p{Lu}[^\p{Ll}\p{Lt}]*$")
         return F.when(keep, w).otherwise(
             F.concat(F.upper(F.substring(w, 1, 1)), F.lower(F.substring(w, 2, 1 << 30)))
         )
 
-    return F.array_join(F.transform(words, fmt), " ")
+    return F.array_join(F.transform(words(c), fmt), " ")
 
 
 def clean_place_name(c: Column | str, aliases: dict[str, Iterable[str]] | None = None) -> Column:
@@ -243,10 +251,9 @@ def base_abbreviation(c: Column | str) -> Column:
     initials of the first two; then 'T', 'S' or 'W' is added for a town
     council, subcounty or ward.
     """
-    u = F.upper(strip_ws(c))
-    words = F.filter(F.split(u, rf"{_WS}+"), lambda w: w != "")
-    core = F.filter(words, lambda w: ~w.isin(list(config.ABBREVIATION_STOP_WORDS)))
-    core = F.when(F.size(core) > 0, core).otherwise(F.filter(words, lambda w: ~w.isin("COUNCIL", "COUNTY")))
+    ws = words(F.upper(c))
+    core = F.filter(ws, lambda w: ~w.isin(list(config.ABBREVIATION_STOP_WORDS)))
+    core = F.when(F.size(core) > 0, core).otherwise(F.filter(ws, lambda w: ~w.isin("COUNCIL", "COUNTY")))
     abbrev = F.when(F.size(core) == 1, F.substring(F.element_at(core, 1), 1, 2)).otherwise(
         F.substring(F.array_join(F.transform(core, lambda w: F.substring(w, 1, 1)), ""), 1, 2)
     )

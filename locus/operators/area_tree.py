@@ -37,12 +37,22 @@ def batch_places(lines: DataFrame, order: Column) -> DataFrame:
     last spelling in line order.
     """
     names = [F.col(n) if n in lines.columns else F.lit(None).cast("string") for n in _NAMES]
+    # Slug each level once; the node IDs below reuse them.
+    lines = lines.select(
+        order.alias("__ord"),
+        *[n.alias(f"__n{i}") for i, n in enumerate(names)],
+        *[text.slug(n).alias(f"__s{i}") for i, n in enumerate(names)],
+    )
+    names = [F.col(f"__n{i}") for i in range(4)]
+    slugs = [F.col(f"__s{i}") for i in range(4)]
     walk = []
     ok = None
-    for i, n in enumerate(names):
+    for n in names:
         ok = _present(n) if ok is None else (ok & _present(n))
         walk.append(ok)
-    ids = [text.node_id(_NAMES[i], names[: i + 1]) for i in range(4)]
+    ids = [
+        F.concat(F.lit(config.LEVEL_ID_PREFIX[_NAMES[i]]), F.concat_ws("-", *slugs[: i + 1])) for i in range(4)
+    ]
     rows = F.array(
         *[
             F.when(
@@ -56,7 +66,7 @@ def batch_places(lines: DataFrame, order: Column) -> DataFrame:
             for i in range(4)
         ]
     )
-    exploded = lines.select(order.alias("__ord"), F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("__n"))
+    exploded = lines.select("__ord", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("__n"))
     return exploded.groupBy(F.col("__n.level").alias("level"), F.col("__n.path_ids").alias("path_ids")).agg(
         F.min("__ord").alias("first_ord"),
         F.min_by("__n.name", "__ord").alias("first_name"),
