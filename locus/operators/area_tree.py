@@ -27,19 +27,22 @@ def _present(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
-def batch_places(lines: DataFrame, order: Column) -> DataFrame:
+def batch_places(lines: DataFrame, order: Column, last_order: Column | None = None) -> DataFrame:
     """Distinct places named by the lines, with first appearance and spellings.
 
     `lines` has district, subcounty, parish and village columns, already cleaned
     (some may be absent). A line walks the levels top-down and stops at its
     first missing level. Each place is keyed by the path of node IDs leading to
     it; `first_ord` is its first line, `first_name`/`last_name` its first and
-    last spelling in line order.
+    last spelling in line order. `lines` may also be distinct place tuples
+    carrying the first (`order`) and last (`last_order`) line of each tuple.
     """
+    last_order = order if last_order is None else last_order
     names = [F.col(n) if n in lines.columns else F.lit(None).cast("string") for n in _NAMES]
     # Slug each level once; the node IDs below reuse them.
     lines = lines.select(
         order.alias("__ord"),
+        last_order.alias("__last"),
         *[n.alias(f"__n{i}") for i, n in enumerate(names)],
         *[text.slug(n).alias(f"__s{i}") for i, n in enumerate(names)],
     )
@@ -66,11 +69,11 @@ def batch_places(lines: DataFrame, order: Column) -> DataFrame:
             for i in range(4)
         ]
     )
-    exploded = lines.select("__ord", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("__n"))
+    exploded = lines.select("__ord", "__last", F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("__n"))
     return exploded.groupBy(F.col("__n.level").alias("level"), F.col("__n.path_ids").alias("path_ids")).agg(
         F.min("__ord").alias("first_ord"),
         F.min_by("__n.name", "__ord").alias("first_name"),
-        F.max_by("__n.name", "__ord").alias("last_name"),
+        F.max_by("__n.name", "__last").alias("last_name"),
     )
 
 

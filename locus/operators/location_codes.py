@@ -81,3 +81,59 @@ def assign_location_codes(
         df = df.join(lookups[i], list(_KEYS[: i + 1]), "left")
     code = F.coalesce(*[F.col(f"__code{lv}") for lv in range(depth, 0, -1)], F.lit(unmatched))
     return df.withColumn(output, code).drop(*_KEYS[:depth], *[f"__code{lv}" for lv in range(1, depth + 1)])
+
+
+def place_tuples(lines: DataFrame, columns: list[str], order: Column | None = None) -> DataFrame:
+    """Distinct raw place tuples of `lines`, with the first and last line order of each.
+
+    Place names repeat on many lines but take few distinct values, so work that
+    depends only on the places (cleaning, stripping, slugging, coding) is done
+    once per tuple and joined back. The grouping is partially aggregated, so a
+    district holding a large share of lines is combined map-side.
+    """
+    aggs = []
+    if order is not None:
+        aggs = [F.min(order).alias("__first"), F.max(order).alias("__last")]
+    else:
+        aggs = [F.count(F.lit(1)).alias("__lines")]
+    return lines.groupBy(*columns).agg(*aggs)
+
+
+def join_places(lines: DataFrame, coded: DataFrame, columns: list[str], outputs: list[str]) -> DataFrame:
+    """Attach per-tuple results to every line, matching the raw place tuple null-safely.
+
+    `coded` holds the raw tuple in `__raw_<column>` and the `outputs`; raw
+    place columns of the lines are replaced by the outputs of the same name.
+    The tuple table is a shuffle stage, so adaptive execution broadcasts it
+    when its measured size is small and keeps a shuffle join otherwise.
+    """
+    right = coded.select(*[F.col(f"__raw_{c}") for c in columns], *[F.col(o).alias(f"__out_{o}") for o in outputs])
+    cond = None
+    for c in columns:
+        e = lines[c].eqNullSafe(right[f"__raw_{c}"])
+        cond = e if cond is None else cond & e
+    j = lines.join(right, cond, "left")
+    j = j.withColumns({o: F.col(f"__out_{o}") for o in outputs})
+    return j.drop(*[f"__raw_{c}" for c in columns], *[f"__out_{o}" for o in outputs])
+
+
+def clean_and_code_places(
+    lines: DataFrame,
+    nodes: DataFrame,
+    columns: list[str],
+    clean=None,
+    output: str = "location_code",
+) -> DataFrame:
+    """Clean the place columns and code them against the tree, once per distinct raw tuple.
+
+    `clean(level, column)` gives the cleaned value of a level; without it the
+    raw names are coded (the lookup itself trims and strips qualifiers).
+    """
+    tuples = place_tuples(lines, columns)
+    cleaned = tuples.select(
+        *[F.col(c).alias(f"__raw_{c}") for c in columns],
+        *[(clean(c, F.col(c)) if clean is not None else F.col(c)).alias(c) for c in columns],
+    )
+    coded = assign_location_codes(cleaned, nodes, {c: c for c in columns}, output=output)
+    outs = (columns if clean is not None else []) + [output]
+    return join_places(lines, coded, columns, outs)

@@ -17,7 +17,8 @@ from locus.functions import classify, text
 from locus.functions.values import blank_text_nulls
 from locus.operators import duplicates, places, quality, registry
 from locus.operators.area_tree import batch_places, extend_tree
-from locus.operators.location_codes import assign_location_codes
+from locus.operators.location_codes import assign_location_codes, join_places, place_tuples
+from locus.session import reliable_checkpoint
 from locus.sources import area_tree as tree_io
 from locus.sources import writers
 from locus.sources.tables import distinct_lines, line_order, read_table
@@ -69,11 +70,18 @@ def clean_facilities(lines: DataFrame, nodes: DataFrame, name_col: str = "health
     the extended node table and the pre-export table used by validators.
     """
     lines = distinct_lines(lines)
-    cleaned = lines.withColumns({c: text.clean_place_name(c) for c in PLACE_COLUMNS if c in lines.columns})
-    cleaned = camel_case_officer_columns(cleaned).withColumnRenamed(name_col, "facility_name")
-    places_found = batch_places(tree_names(cleaned), line_order())
-    extended = extend_tree(nodes, places_found)
-    coded = assign_location_codes(cleaned, extended, {c: c for c in PLACE_COLUMNS if c in cleaned.columns})
+    cols = [c for c in PLACE_COLUMNS if c in lines.columns]
+    tuples = reliable_checkpoint(place_tuples(lines, cols, line_order()))
+    cleaned = tuples.select(
+        *[F.col(c).alias(f"__raw_{c}") for c in cols],
+        *[text.clean_place_name(c).alias(c) for c in cols],
+        "__first",
+        "__last",
+    )
+    extended = extend_tree(nodes, batch_places(tree_names(cleaned), F.col("__first"), F.col("__last")))
+    coded_places = assign_location_codes(cleaned, extended, {c: c for c in cols})
+    coded = join_places(lines, coded_places, cols, [*cols, "location_code"])
+    coded = camel_case_officer_columns(coded).withColumnRenamed(name_col, "facility_name")
     keyed = coded.withColumn("facility_id", text.facility_id(F.col("facility_name"), F.col("subcounty"))).withColumn(
         "thematic_area", F.lit("health")
     )
@@ -157,7 +165,8 @@ def facilities_per_location_code(spark: SparkSession, data_dir: str) -> DataFram
 def extend_area_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree extended with the places of the health survey, one row per node."""
     lines = distinct_lines(read_table(spark, data_dir, "health_survey"))
-    cleaned = lines.withColumns({c: text.clean_place_name(c) for c in PLACE_COLUMNS})
+    tuples = place_tuples(lines, list(PLACE_COLUMNS), line_order())
+    cleaned = tuples.select(*[text.clean_place_name(c).alias(c) for c in PLACE_COLUMNS], "__first", "__last")
     nodes = tree_io.flatten_tree(read_table(spark, data_dir, "area_tree"))
-    ext = extend_tree(nodes, batch_places(tree_names(cleaned), line_order()))
+    ext = extend_tree(nodes, batch_places(tree_names(cleaned), F.col("__first"), F.col("__last")))
     return ext.select("level", "id", "code", "name", "parent_code", "is_new")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locus.operators import area_tree as tree_ops
-from locus.operators.location_codes import assign_location_codes as assign_codes
+from locus.operators.location_codes import clean_and_code_places
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import distinct_lines, read_table
 
@@ -18,14 +18,14 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary enrolment line with the code of its deepest stored place."""
     lines = distinct_lines(read_table(spark, data_dir, "enrolment_primary"))
-    coded = assign_codes(lines, _nodes(spark, data_dir), {"district": "district", "subcounty": "subcounty", "parish": "parish"})
+    coded = clean_and_code_places(lines, _nodes(spark, data_dir), ["district", "subcounty", "parish"])
     return coded.select("source_file", "line_no", "location_code")
 
 
 def assign_subcounty_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution count row with the code of its subcounty, else its district."""
     lines = distinct_lines(read_table(spark, data_dir, "institution_counts"))
-    coded = assign_codes(lines, _nodes(spark, data_dir), {"district": "district", "subcounty": "subcounty"})
+    coded = clean_and_code_places(lines, _nodes(spark, data_dir), ["district", "subcounty"])
     return coded.select("source_file", "line_no", "location_code")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from locus.functions import classify, text
 from locus.functions.values import blank_text_nulls
 from locus.operators import places
-from locus.operators.location_codes import assign_location_codes
+from locus.operators.location_codes import clean_and_code_places
 from locus.sources import area_tree as tree_io
 from locus.sources import writers
 from locus.sources.tables import distinct_lines, read_table
@@ -26,8 +26,9 @@ def file_themes(catalog: DataFrame) -> DataFrame:
 
 def clean_counts(lines: DataFrame, nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per line: places cleaned, coded two levels deep, tagged with its file's theme."""
-    df = distinct_lines(lines).withColumns({c: text.clean_place_name(c) for c in ("district", "subcounty")})
-    df = assign_location_codes(df, nodes, {"district": "district", "subcounty": "subcounty"})
+    df = clean_and_code_places(
+        distinct_lines(lines), nodes, ["district", "subcounty"], clean=lambda level, c: text.clean_place_name(c)
+    )
     df = df.join(file_themes(catalog), "source_file", "left")
     return blank_text_nulls(df)
 

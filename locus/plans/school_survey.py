@@ -9,7 +9,8 @@ from locus.functions import text
 from locus.functions.values import blank_text_nulls
 from locus.operators import quality, registry
 from locus.operators.area_tree import batch_places, extend_tree
-from locus.operators.location_codes import assign_location_codes
+from locus.operators.location_codes import assign_location_codes, join_places, place_tuples
+from locus.session import reliable_checkpoint
 from locus.plans.health import tree_names
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import read_table
@@ -67,11 +68,15 @@ def clean_batch(pruned: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFra
 
     The tree is extended before coding, so new places get their own codes.
     """
-    df = pruned.withColumns({lv: text.survey_place(lv, F.col(lv)) for lv in ("district", "subcounty", "parish", "village")})
-    df = df.withColumn("school_name", text.school_name("school_name"))
+    cols = ["district", "subcounty", "parish", "village"]
     order = F.struct(F.col("submission_time").alias("t"), F.col("record_id").alias("r"))
-    extended = extend_tree(nodes, batch_places(tree_names(df), order))
-    coded = assign_location_codes(df, extended)
+    tuples = reliable_checkpoint(place_tuples(pruned, cols, order))
+    cleaned = tuples.select(
+        *[F.col(c).alias(f"__raw_{c}") for c in cols], *[text.survey_place(c, F.col(c)).alias(c) for c in cols], "__first", "__last"
+    )
+    extended = extend_tree(nodes, batch_places(tree_names(cleaned), F.col("__first"), F.col("__last")))
+    coded = join_places(pruned, assign_location_codes(cleaned, extended), cols, [*cols, "location_code"])
+    coded = coded.withColumn("school_name", text.school_name("school_name"))
     keyed = coded.withColumns(
         {
             "facility_id": text.facility_id(F.col("school_name"), F.col("subcounty")),
