@@ -32,12 +32,13 @@ def _key(level: str, c: Column) -> Column:
 def code_lookups(nodes: DataFrame, depth: int = 4, broadcast_rows: int = 5_000_000) -> list[DataFrame]:
     """One lookup per level down to `depth`: normalised path -> code of the last such node."""
     small = nodes.count() <= broadcast_rows
+    keyed = nodes.select(
+        "level", "code", "node_key", *[_key(config.LEVELS[i], F.col(config.LEVELS[i])).alias(_KEYS[i]) for i in range(depth)]
+    )
     out = []
     for lv in range(1, depth + 1):
-        keys = [_key(config.LEVELS[i], F.col(config.LEVELS[i])).alias(_KEYS[i]) for i in range(lv)]
         lk = (
-            nodes.filter(F.col("level") == lv)
-            .select(*keys, F.col("code"), F.col("node_key"))
+            keyed.filter(F.col("level") == lv)
             .groupBy(*_KEYS[:lv])
             .agg(F.max_by("code", "node_key").alias(f"__code{lv}"))
         )
