@@ -41,6 +41,7 @@ def school_batch_shape(
     institution_type: str,
     thematic_area: str = "education",
     with_parish: bool = True,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """The 11-column registry shape of a school batch, before cleaning and coding.
 
@@ -61,4 +62,5 @@ def school_batch_shape(
         F.lit(thematic_area).alias("thematic_area"),
         none_d.alias("latitude"),
         none_d.alias("longitude"),
+        *[F.col(c) for c in (keep or [])],
     )

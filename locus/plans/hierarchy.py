@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from locus.operators import area_tree as tree_ops
 from locus.operators.location_codes import clean_and_code_places
+from locus.session import reliable_checkpoint
 from locus.sources import area_tree as tree_io
+from locus.sources import writers
 from locus.sources.tables import distinct_lines, read_table
 
 
@@ -58,3 +60,20 @@ def repair_area_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree with same-name siblings merged and node IDs rebuilt."""
     repaired = tree_ops.repair_tree(_nodes(spark, data_dir))
     return repaired.select("level", "id", "name", "code", F.coalesce("parent_id", F.lit("")).alias("parent_id"), "position")
+
+
+def run_tree_repair(spark: SparkSession, tree: DataFrame, out_dir: str) -> dict[str, str]:
+    """Repair a stored tree and write `snapshot/`, `area_tree/` (nested JSON) and `report/`.
+
+    The snapshot of the tree as read is written first and the repair reads the
+    snapshot, so the stored tree is never rewritten in place.
+    """
+    base = out_dir.rstrip("/")
+    paths = {k: f"{base}/{k}" for k in ("snapshot", "area_tree", "report", "repeated_names")}
+    writers.write_version(tree, paths["snapshot"])
+    repaired = tree_ops.repair_tree(tree_io.flatten_tree(spark.read.parquet(paths["snapshot"])))
+    repaired = reliable_checkpoint(repaired)
+    tree_io.write_tree_json(tree_io.nest_tree(repaired), paths["area_tree"])
+    writers.write_version(tree_ops.tree_check(repaired), paths["report"])
+    writers.write_version(tree_ops.repeated_sibling_names(repaired), paths["repeated_names"])
+    return paths

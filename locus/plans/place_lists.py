@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locus.operators import places
+from locus.sources import writers
 from locus.sources.tables import distinct_lines, read_table
 
 # Run time stamped on a merged master list when the caller passes none.
@@ -46,3 +47,13 @@ def abbreviation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = distinct_lines(read_table(spark, data_dir, "health_survey"))
     coded = places.abbreviation_codes(lines.select("source_file", "line_no", "district", "subcounty", "parish", "village"))
     return coded.select("source_file", "line_no", "district", "subcounty", "parish", "village", "location_code")
+
+
+def run_master_update(
+    spark: SparkSession, master: DataFrame, lines: DataFrame, out_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME
+) -> str:
+    """Merge a batch's places into the master list and write it as a new version under `out_dir`."""
+    path = f"{out_dir.rstrip('/')}/master_names"
+    merged = places.update_master_names(master, places.extract_places(lines), F.lit(run_time))
+    writers.write_version(merged.select("level", "name", "last_updated", "is_new"), path)
+    return path
