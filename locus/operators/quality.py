@@ -93,22 +93,30 @@ def percentage_columns(
 
     Those whose lower-cased header contains '%', 'percent' or 'rate', plus each
     other numeric column whose first `sample` non-null values in line order are
-    at least 80% within 0-100. Only `sample` values per column reach the
-    driver (a top-k per column), never the table.
+    at least 80% within 0-100. One job takes a top-k per column (each task
+    keeps its `sample` first values, which are then merged), so only `sample`
+    values per column reach the driver, never the table.
     """
     by_name = [c for c in lines.columns if c not in exclude and any(w in c.lower() for w in ("%", "percent", "rate"))]
-    picked = list(by_name)
-    for c in _numeric_columns(lines, exclude):
-        if c in by_name:
-            continue
-        first = (
+    candidates = [c for c in _numeric_columns(lines, exclude) if c not in by_name]
+    if not candidates:
+        return by_name
+    firsts = None
+    for c in candidates:
+        top = (
             lines.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
-            .select(order.alias("__o"), F.col(c).cast("double").alias("v"))
+            .select(F.lit(c).alias("column_name"), order.alias("__o"), F.col(c).cast("double").alias("v"))
             .orderBy("__o")
             .limit(sample)
-            .collect()
         )
-        if first and sum(1 for r in first if 0 <= r["v"] <= 100) >= share * len(first):
+        firsts = top if firsts is None else firsts.unionByName(top)
+    values: dict[str, list[float]] = {}
+    for r in firsts.select("column_name", "v").collect():
+        values.setdefault(r["column_name"], []).append(r["v"])
+    picked = list(by_name)
+    for c in candidates:
+        vs = values.get(c, [])
+        if vs and sum(1 for v in vs if 0 <= v <= 100) >= share * len(vs):
             picked.append(c)
     return picked
 
@@ -117,18 +125,23 @@ def percentage_checks(lines: DataFrame, columns: list[str], keys: tuple[str, ...
     """One row per line, checked column and non-null value, with its status.
 
     'invalid_format' when the value does not read as a decimal number ('45%',
-    'n/a' and '' included), 'valid' within 0-100, else 'out_of_range'. NaN
-    counts as no value.
+    'n/a', 'nan' and '' included), 'valid' within 0-100, else 'out_of_range'.
+    A numeric NaN counts as no value.
     """
     if not columns:
         return lines.select(*keys, F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("status")).limit(0)
+    types = dict(lines.dtypes)
+
+    def value(c: str) -> Column:
+        if types[c] in ("double", "float"):
+            return F.when(~F.isnan(F.col(c)), F.col(c).cast("string"))
+        return F.col(c).cast("string")
+
     cells = lines.select(
         *keys,
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in columns])
-        ).alias("__c"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value(c).alias("v")) for c in columns])).alias("__c"),
     ).select(*keys, "__c.column_name", "__c.v")
-    cells = cells.filter(F.col("v").isNotNull() & ~F.lower(F.col("v")).isin("nan"))
+    cells = cells.filter(F.col("v").isNotNull())
     num = read_decimal(F.col("v"))
     status = (
         F.when(num.isNull(), F.lit("invalid_format"))

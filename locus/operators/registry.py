@@ -7,10 +7,11 @@ caller writes it as a new table version, never over the one it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locus.functions import text
+from locus.sources.tables import rank_in_blocks
 
 REGISTRY_COLUMNS = (
     "facility_id", "district", "county", "subcounty", "parish", "village", "school_name", "ownership",
@@ -94,6 +95,8 @@ def field_merge(
     batch_order: list[Column],
     key: str = "facility_id",
     touched: dict[str, Column] | None = None,
+    stored_block: Column | None = None,
+    batch_block: Column | None = None,
 ) -> DataFrame:
     """Field-level merge: the k-th batch row of a key updates the k-th stored row of it.
 
@@ -101,12 +104,22 @@ def field_merge(
     keep the stored value. Batch rows beyond the stored count of their key are
     inserted. `touched` sets columns on updated and inserted rows (for example
     `institution_type`). `merge_status` tells 'kept', 'updated' and 'inserted'.
+
+    Ranks are computed in blocks (see rank_in_blocks): `stored_block` and
+    `batch_block` must not decrease along their orders. By default the stored
+    side is cut into hash buckets of its rows (its order is only a tie-break,
+    the registry has none) and the batch side is not cut. A key such as
+    'unknown_unknown', which blank names and places produce, can hold a large
+    share of rows; the buckets spread it over many tasks.
     """
     touched = touched or {}
     cols = [c for c in stored.columns if c != key]
     extra = [c for c in batch.columns if c not in stored.columns and c != key]
-    s = stored.withColumn("__k", F.row_number().over(Window.partitionBy(key).orderBy(*stored_order)))
-    b = batch.withColumn("__k", F.row_number().over(Window.partitionBy(key).orderBy(*batch_order)))
+    if stored_block is None:
+        stored_block = F.pmod(F.xxhash64(*[F.col(c) for c in stored.columns]), F.lit(1024))
+        stored_order = [F.xxhash64(*[F.col(c) for c in stored.columns]), *stored_order]
+    s = rank_in_blocks(stored, [key], stored_block, stored_order, "__k")
+    b = rank_in_blocks(batch, [key], batch_block if batch_block is not None else F.lit(0), batch_order, "__k")
     s = s.select(key, "__k", F.lit(True).alias("__s"), *[F.col(c).alias(f"__s_{c}") for c in cols])
     b = b.select(
         key, "__k", F.lit(True).alias("__b"),

@@ -97,6 +97,7 @@ def merge_into_registry(batch: DataFrame, stored: DataFrame) -> DataFrame:
         stored_order=[F.col(c) for c in ("location_code", "school_name", "district", "subcounty", "parish", "village", "ownership")],
         batch_order=[F.col("submission_time"), F.col("record_id")],
         touched={"institution_type": F.lit("Primary")},
+        batch_block=F.to_date("submission_time"),
     )
 
 

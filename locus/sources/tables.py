@@ -43,30 +43,42 @@ def line_order() -> Column:
     return F.struct(F.col("source_file").alias("f"), F.col("line_no").alias("l"))
 
 
-def rank_lines(df: DataFrame, name: str = "ord", block_bits: int = 16) -> DataFrame:
-    """Add the 1-based rank of each line in (source_file, line_no) order, with no gaps.
-
-    `df` must hold one row per line. A single window over the whole table would
-    run in one task, so lines are cut into blocks of 2**block_bits consecutive
-    line numbers per file: the block sizes (a small table) give each block its
-    offset, and a window inside each block, never larger than one block, gives
-    the rank within it. A file holding a large share of all lines is spread over
-    many blocks and tasks. The offsets join is left to adaptive execution,
+def rank_in_blocks(
+    df: DataFrame, keys: list[str], block: Column, order: list[Column], name: str
+) -> DataFrame:
+    """Add `name`, the 1-based rank of each row within its key, by (block, order).
+
+    `block` must not decrease along the order (for example a range of line
+    numbers or a day). Block sizes per key (a small table) give each block its
+    offset, and a window inside each (key, block), never larger than one
+    block, gives the rank within it, so a key holding a large share of rows is
+    spread over many tasks. The offsets join is left to adaptive execution,
     which broadcasts the offsets when their measured size is small.
     """
-    blk = F.floor(F.col("line_no") / F.lit(1 << block_bits)).cast("bigint")
-    with_blk = df.withColumn("__blk", blk)
-    sizes = with_blk.groupBy("source_file", "__blk").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("source_file", "__blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("source_file", "__blk", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    inner = Window.partitionBy("source_file", "__blk").orderBy("line_no")
+    with_blk = df.withColumn("__blk", block)
+    sizes = with_blk.groupBy(*keys, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    before = (Window.partitionBy(*keys) if keys else Window).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "__blk", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    inner = Window.partitionBy(*keys, "__blk").orderBy(*order)
     return (
-        with_blk.join(offsets, ["source_file", "__blk"])
+        with_blk.join(offsets, [*keys, "__blk"])
         .withColumn(name, F.col("__off") + F.row_number().over(inner))
         .drop("__blk", "__off")
     )
 
 
+def rank_lines(df: DataFrame, name: str = "ord", block_bits: int = 16) -> DataFrame:
+    """Add the 1-based rank of each line in (source_file, line_no) order, with no gaps.
+
+    `df` must hold one row per line. A single window over the whole table would
+    run in one task, so lines are cut into blocks of 2**block_bits consecutive
+    line numbers per file (see rank_in_blocks); a file holding a large share of
+    all lines is spread over many blocks and tasks.
+    """
+    blk = F.struct(F.col("source_file").alias("f"), F.floor(F.col("line_no") / F.lit(1 << block_bits)).cast("bigint").alias("b"))
+    return rank_in_blocks(df, [], blk, [F.col("source_file"), F.col("line_no")], name)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark `df` for broadcast only when a count proves it has at most `max_rows` rows.
 

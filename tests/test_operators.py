@@ -168,6 +168,6 @@ def test_upsert_and_dedupe_are_idempotent(spark):
 def test_field_merge_blank_keeps_stored(spark):
     stored = spark.createDataFrame([("a", "Old", "X"), ("a", "Old2", "Y")], "facility_id string, name string, place string")
     batch = spark.createDataFrame([("a", "", "Z", 1), ("a", "New", None, 2), ("a", "Third", "W", 3)], "facility_id string, name string, place string, t int")
-    out = registry.field_merge(stored, batch, [F.col("name")], [F.col("t")]).collect()
+    out = registry.field_merge(stored, batch, [F.col("name")], [F.col("t")], stored_block=F.lit(0)).collect()
     got = sorted((r.name, r.place, r.merge_status) for r in out)
     assert got == [("New", "Y", "updated"), ("Old", "Z", "updated"), ("Third", "W", "inserted")]
