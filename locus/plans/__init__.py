@@ -27,6 +27,14 @@ REFERENCE_SQL = {
     "validate_against_master": "master_list_check",
     "unique_schools": "first_school_per_key",
     "flatten_area_tree": "tree_nodes",
+    "coerce_staff_counts": "staff_counts",
+    "clean_text_nulls": "export_text_nulls",
+    "load_enrolment_lines": "enrolment_line_order",
+    "quality_score": "delivery_quality_scores",
+    "upsert_counts": "survey_upsert_counts",
+    "area_tree_level_report": "tree_level_report",
+    "sorted_level_names": "sorted_tree_names",
+    "node_ids": "tree_node_ids",
 }
 
 
