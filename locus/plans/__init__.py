@@ -35,6 +35,8 @@ REFERENCE_SQL = {
     "area_tree_level_report": "tree_level_report",
     "sorted_level_names": "sorted_tree_names",
     "node_ids": "tree_node_ids",
+    "similar_facility_names": "similar_name_pairs",
+    "validate_percentages": "exam_percentage_checks",
 }
 
 
