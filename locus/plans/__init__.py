@@ -37,6 +37,8 @@ REFERENCE_SQL = {
     "node_ids": "tree_node_ids",
     "similar_facility_names": "similar_name_pairs",
     "validate_percentages": "exam_percentage_checks",
+    "registry_replace_upsert": "survey_replace_upsert",
+    "unified_place_codes": "unified_place_codes",
 }
 
 
