@@ -124,13 +124,17 @@ def clean_and_code_places(
     columns: list[str],
     clean=None,
     output: str = "location_code",
+    tuple_source: DataFrame | None = None,
 ) -> DataFrame:
     """Clean the place columns and code them against the tree, once per distinct raw tuple.
 
     `clean(level, column)` gives the cleaned value of a level; without it the
     raw names are coded (the lookup itself trims and strips qualifiers).
+    `tuple_source` may give the same rows before line de-duplication: repeated
+    loads carry the same places, so the distinct tuples are found without
+    shuffling the lines a second time.
     """
-    tuples = place_tuples(lines, columns)
+    tuples = place_tuples(tuple_source if tuple_source is not None else lines, columns)
     cleaned = tuples.select(
         *[F.col(c).alias(f"__raw_{c}") for c in columns],
         *[(clean(c, F.col(c)) if clean is not None else F.col(c)).alias(c) for c in columns],

@@ -69,9 +69,9 @@ def clean_facilities(lines: DataFrame, nodes: DataFrame, name_col: str = "health
     Returns the cleaned facilities (one row per line, text nulls written as ''),
     the extended node table and the pre-export table used by validators.
     """
-    lines = distinct_lines(lines)
+    raw, lines = lines, distinct_lines(lines)
     cols = [c for c in PLACE_COLUMNS if c in lines.columns]
-    tuples = reliable_checkpoint(place_tuples(lines, cols, line_order()))
+    tuples = reliable_checkpoint(place_tuples(raw, cols, line_order()))
     cleaned = tuples.select(
         *[F.col(c).alias(f"__raw_{c}") for c in cols],
         *[text.clean_place_name(c).alias(c) for c in cols],
@@ -164,8 +164,7 @@ def facilities_per_location_code(spark: SparkSession, data_dir: str) -> DataFram
 
 def extend_area_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tree extended with the places of the health survey, one row per node."""
-    lines = distinct_lines(read_table(spark, data_dir, "health_survey"))
-    tuples = place_tuples(lines, list(PLACE_COLUMNS), line_order())
+    tuples = place_tuples(read_table(spark, data_dir, "health_survey"), list(PLACE_COLUMNS), line_order())
     cleaned = tuples.select(*[text.clean_place_name(c).alias(c) for c in PLACE_COLUMNS], "__first", "__last")
     nodes = tree_io.flatten_tree(read_table(spark, data_dir, "area_tree"))
     ext = extend_tree(nodes, batch_places(tree_names(cleaned), F.col("__first"), F.col("__last")))

@@ -19,15 +19,15 @@ def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_location_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each primary enrolment line with the code of its deepest stored place."""
-    lines = distinct_lines(read_table(spark, data_dir, "enrolment_primary"))
-    coded = clean_and_code_places(lines, _nodes(spark, data_dir), ["district", "subcounty", "parish"])
+    raw = read_table(spark, data_dir, "enrolment_primary")
+    coded = clean_and_code_places(distinct_lines(raw), _nodes(spark, data_dir), ["district", "subcounty", "parish"], tuple_source=raw)
     return coded.select("source_file", "line_no", "location_code")
 
 
 def assign_subcounty_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution count row with the code of its subcounty, else its district."""
-    lines = distinct_lines(read_table(spark, data_dir, "institution_counts"))
-    coded = clean_and_code_places(lines, _nodes(spark, data_dir), ["district", "subcounty"])
+    raw = read_table(spark, data_dir, "institution_counts")
+    coded = clean_and_code_places(distinct_lines(raw), _nodes(spark, data_dir), ["district", "subcounty"], tuple_source=raw)
     return coded.select("source_file", "line_no", "location_code")
 
 

@@ -27,7 +27,11 @@ def file_themes(catalog: DataFrame) -> DataFrame:
 def clean_counts(lines: DataFrame, nodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per line: places cleaned, coded two levels deep, tagged with its file's theme."""
     df = clean_and_code_places(
-        distinct_lines(lines), nodes, ["district", "subcounty"], clean=lambda level, c: text.clean_place_name(c)
+        distinct_lines(lines),
+        nodes,
+        ["district", "subcounty"],
+        clean=lambda level, c: text.clean_place_name(c),
+        tuple_source=lines,
     )
     df = df.join(file_themes(catalog), "source_file", "left")
     return blank_text_nulls(df)
