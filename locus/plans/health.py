@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from locus import config
 from locus.functions import classify, text
+from locus.functions.headers import standardize_dataframe_headers
 from locus.functions.values import blank_text_nulls
 from locus.operators import duplicates, places, quality, registry
 from locus.operators.area_tree import batch_places, extend_tree
@@ -122,7 +123,9 @@ def run_facility_cleaning(
 ) -> dict[str, str]:
     """Run the whole facility job and write its outputs under `out_dir`.
 
-    Writes: `area_tree/` (the extended tree, one JSON document),
+    Headers are first standardised (global, file-pattern, data-type and theme
+    maps, then the fallback rule). Writes: `area_tree/` (the extended tree,
+    one JSON document),
     `registry/` (stored rows whose facility_id the batch lacks, plus the
     batch), `cleaned_csv/` (every field quoted), `report/` (quality tables)
     and `file_labels/` (data type and theme of each delivered file). Returns
@@ -133,6 +136,7 @@ def run_facility_cleaning(
         classify.data_type(F.col("file_name"), F.col("columns"), F.col("first_row")).alias("data_type"),
         classify.theme(F.col("file_name"), F.col("columns"))["thematic_area"].alias("thematic_area"),
     ).join(lines.select(F.col("source_file").alias("file_name")).distinct(), "file_name", "left_semi")
+    lines = standardize_dataframe_headers(spark, lines, "health_facilities", "facility", "health")
     nodes = tree_io.flatten_tree(tree)
     run = clean_facilities(lines, nodes)
     paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("area_tree", "registry", "cleaned_csv", "report", "file_labels")}

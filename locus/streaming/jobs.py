@@ -11,7 +11,7 @@ failure changes nothing:
 * registry upserts: each micro-batch writes a complete new registry version
   named by its batch id, derived from the previous version.
 
-The `*_job(spark, data_dir)` functions run a stream until all available input
+The `stream_*(spark, data_dir)` functions run a stream until all available input
 is processed (`availableNow`) in a fresh folder under the session's shared
 checkpoint folder and return the resulting table.
 """
