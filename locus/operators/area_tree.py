@@ -80,103 +80,122 @@ def batch_places(lines: DataFrame, order: Column, last_order: Column | None = No
 def extend_tree(nodes: DataFrame, places: DataFrame) -> DataFrame:
     """Add the batch's places to the tree without changing any stored node.
 
-    A place is a stored node when a stored child of its (resolved) parent has
-    exactly its ID; with several such children the last in stored order is
-    used. New children of a parent are numbered in order of first appearance
-    after the parent's highest stored ordinal, and their code is the parent's
-    code plus the level letter and an ordinal of at least two digits. A new node
-    takes its first spelling; a new village its last.
-
-    Returns the extended node table with `is_new`. Stored nodes keep their
-    node_key; new nodes get keys after their stored siblings. Each level is
-    written to the checkpoint folder before the next one reads it: the tables
-    are the size of the hierarchy, and the plans stay short.
+    A place is a stored node when, walking down from the root, each level's
+    ID is found among the children of the node found above it; when several
+    siblings carry the ID, the last in stored order is used. New children of a
+    parent are numbered in order of first appearance after the parent's
+    highest stored ordinal, and their code is the parent's code plus the level
+    letter and an ordinal of at least two digits. A new node takes its first
+    spelling; a new village its last.
+
+    The walk is done in one pass over ID paths: stored nodes reachable by the
+    walk have unique stored-ID paths, so candidates match them with one
+    equi-join; each new node's code and key are then its deepest stored
+    ancestor's plus the suffixes of the new nodes below it. All tables here
+    are the size of the hierarchy. Returns the extended node table with
+    `is_new`; `nodes` needs the `id_path` column of flatten_tree.
     """
-    root = F.array().cast("array<bigint>")
     places = reliable_checkpoint(places)
-    stored = reliable_checkpoint(
-        nodes.withColumn("is_new", F.lit(False)).withColumn("__spk", F.coalesce("parent_key", root))
+    stored = reliable_checkpoint(nodes.withColumn("is_new", F.lit(False)))
+    root = F.array().cast("array<bigint>")
+    # Stored nodes the walk can reach: the last sibling of each (parent, id), all the way up.
+    last = Window.partitionBy(F.coalesce("parent_key", root), "id").orderBy(F.col("node_key").desc())
+    flagged = stored.select("node_key", "level", (F.row_number().over(last) == 1).alias("__win"))
+    ancestors = stored.select(
+        "node_key", F.explode(F.sequence(F.lit(1), F.size("node_key"))).alias("__j")
+    ).select("node_key", F.slice("node_key", 1, F.col("__j")).alias("__anc"))
+    reach = (
+        ancestors.join(flagged.select(F.col("node_key").alias("__anc"), "__win"), "__anc")
+        .groupBy("node_key")
+        .agg(F.min(F.col("__win").cast("int")).alias("__ok"))
+        .filter(F.col("__ok") == 1)
+        .select("node_key")
     )
-    resolved_prev = None
-    new_levels = []
-    for level in (1, 2, 3, 4):
-        letter = config.LEVEL_LETTERS[_NAMES[level - 1]]
-        cand = places.filter(F.col("level") == level).select(
-            "path_ids",
-            F.element_at("path_ids", -1).alias("id"),
-            "first_ord",
-            (F.col("last_name") if level == 4 else F.col("first_name")).alias("new_name"),
-        )
-        if level == 1:
-            cand = cand.withColumns(
-                {
-                    "__pkey": root,
-                    "__pcode": F.lit(None).cast("string"),
-                    "__ppath": F.array().cast("array<string>"),
-                }
-            )
-        else:
-            par = resolved_prev.select(
-                F.col("path_ids").alias("__ppids"),
-                F.col("node_key").alias("__pkey"),
-                F.col("code").alias("__pcode"),
-                F.col("__path").alias("__ppath"),
-            )
-            cand = cand.join(par, F.slice("path_ids", 1, level - 1) == F.col("__ppids")).drop("__ppids")
-        st = stored.filter(F.col("level") == level)
-        st_match = st.groupBy(F.col("__spk").alias("__mpk"), F.col("id").alias("__sid")).agg(
-            F.max("node_key").alias("__match")
-        )
-        match = cand.join(
-            st_match, (F.col("__pkey") == F.col("__mpk")) & (cand["id"] == F.col("__sid")), "left"
-        ).drop("__mpk", "__sid")
-        sib = st.groupBy(F.col("__spk").alias("__mpk")).agg(
-            F.max(ordinal(F.col("code"))).alias("__maxord"), F.count(F.lit(1)).alias("__nsib")
-        )
-        match = match.join(sib, F.col("__pkey") == F.col("__mpk"), "left").drop("__mpk")
-        match = reliable_checkpoint(
-            match.withColumns({"__maxord": F.coalesce("__maxord", F.lit(0)), "__nsib": F.coalesce("__nsib", F.lit(0))})
-        )
-        rn = F.row_number().over(Window.partitionBy("__pkey").orderBy("first_ord", "id"))
-        fresh = match.filter(F.col("__match").isNull()).withColumn("__rn", rn)
-        pos = (F.col("__nsib") + F.col("__rn")).cast("bigint")
-        fresh = fresh.select(
-            F.lit(level).cast("bigint").alias("level"),
-            "path_ids",
-            "id",
-            F.col("new_name").alias("name"),
-            F.concat(
-                F.coalesce("__pcode", F.lit("")),
-                F.lit(letter),
-                F.format_string("%02d", F.col("__maxord") + F.col("__rn")),
-            ).alias("code"),
-            F.col("__pcode").alias("parent_code"),
-            pos.alias("position"),
-            F.concat("__pkey", F.array(pos)).alias("node_key"),
-            F.when(F.size("__pkey") > 0, F.col("__pkey")).alias("parent_key"),
-            F.concat("__ppath", F.array("new_name")).alias("__path"),
-            F.lit(True).alias("is_new"),
-        )
-        kept = match.filter(F.col("__match").isNotNull()).select("path_ids", F.col("__match").alias("node_key"))
-        kept = kept.join(
-            st.select(
-                "node_key", "id", "code", F.array(*[F.col(n) for n in _NAMES[:level]]).alias("__path"), "is_new"
-            ),
-            "node_key",
-        )
-        fresh = reliable_checkpoint(fresh)
-        resolved_prev = kept.unionByName(fresh.select("path_ids", "node_key", "id", "code", "__path", "is_new"))
-        new_levels.append(
-            fresh.select(
-                "level", "id", "name", "code", "parent_code", "position",
-                *[F.when(F.size("__path") > i, F.element_at("__path", i + 1)).alias(_NAMES[i]) for i in range(4)],
-                "node_key", "parent_key", "is_new",
-            )
-        )
-    out = stored.drop("__spk")
-    for lv in new_levels:
-        out = out.unionByName(lv)
-    return out
+    reachable = stored.join(reach, "node_key", "left_semi").select(
+        F.col("id_path").alias("path_ids"),
+        F.col("node_key").alias("__skey"),
+        F.col("code").alias("__scode"),
+        F.col("name").alias("__sname"),
+    )
+    cand = places.select(
+        "level",
+        "path_ids",
+        F.element_at("path_ids", -1).alias("id"),
+        "first_ord",
+        F.when(F.col("level") == 4, F.col("last_name")).otherwise(F.col("first_name")).alias("new_name"),
+    ).join(reachable, "path_ids", "left")
+    # Parent of each candidate: stored (known key) or new; stored siblings give the offsets.
+    sibs = stored.groupBy(F.coalesce("parent_key", root).alias("__pk")).agg(
+        F.max(ordinal(F.col("code"))).alias("__maxord"), F.count(F.lit(1)).alias("__nsib")
+    )
+    parents = cand.select(F.col("path_ids").alias("__ppath"), F.col("__skey").alias("__pk"))
+    cand = cand.withColumn("__ppath", F.slice("path_ids", 1, F.col("level") - 1))
+    cand = cand.join(parents, "__ppath", "left").withColumn(
+        "__pk", F.when(F.col("level") == 1, root).otherwise(F.col("__pk"))
+    )
+    cand = cand.join(sibs, "__pk", "left").withColumns(
+        {"__maxord": F.coalesce("__maxord", F.lit(0)), "__nsib": F.coalesce("__nsib", F.lit(0))}
+    )
+    fresh_rank = F.row_number().over(Window.partitionBy("__ppath").orderBy("first_ord", "id"))
+    new_part = cand.filter(F.col("__skey").isNull()).withColumn("__rn", fresh_rank)
+    letters = F.element_at(F.array(*[F.lit(config.LEVEL_LETTERS[n]) for n in _NAMES]), F.col("level").cast("int"))
+    new_part = new_part.select(
+        "path_ids",
+        F.concat(letters, F.format_string("%02d", F.col("__maxord") + F.col("__rn"))).alias("__suffix"),
+        (F.col("__nsib") + F.col("__rn")).cast("bigint").alias("__pos"),
+    )
+    info = cand.join(new_part, "path_ids", "left").select(
+        "level", "path_ids", "id", "new_name", "__skey", "__scode", "__sname", "__suffix", "__pos"
+    )
+    info = reliable_checkpoint(info)
+    # Assemble each new node from its ancestors (itself included), top-down.
+    steps = info.filter(F.col("__skey").isNull()).select(
+        "level", "path_ids", "id", "new_name", F.explode(F.sequence(F.lit(1), F.col("level"))).alias("__j")
+    )
+    anc = info.select(
+        F.col("path_ids").alias("__apath"),
+        F.struct(
+            F.col("level").alias("j"),
+            F.col("__skey").alias("skey"),
+            F.col("__scode").alias("scode"),
+            F.coalesce("__sname", "new_name").alias("name"),
+            F.col("__suffix").alias("suffix"),
+            F.col("__pos").alias("pos"),
+        ).alias("__a"),
+    )
+    gathered = (
+        steps.join(anc, F.slice("path_ids", 1, F.col("__j")) == F.col("__apath"))
+        .groupBy("level", "path_ids", "id", "new_name")
+        .agg(F.array_sort(F.collect_list("__a")).alias("__chain"))
+    )
+    chain = F.col("__chain")
+    top = F.aggregate(
+        chain, F.lit(0).cast("bigint"), lambda acc, a: F.when(a["skey"].isNotNull(), a["j"]).otherwise(acc)
+    ).cast("int")
+    base_code = F.when(top > 0, F.element_at(chain, top)["scode"]).otherwise(F.lit(""))
+    base_key = F.when(top > 0, F.element_at(chain, top)["skey"]).otherwise(root)
+    below = F.filter(chain, lambda a: a["j"] > top)
+    code = F.concat(base_code, F.array_join(F.transform(below, lambda a: a["suffix"]), ""))
+    parent_code = F.when(
+        F.col("level") > 1,
+        F.concat(base_code, F.array_join(F.transform(F.filter(below, lambda a: a["j"] < F.col("level")), lambda a: a["suffix"]), "")),
+    )
+    key = F.concat(base_key, F.transform(below, lambda a: a["pos"]))
+    names = F.transform(chain, lambda a: a["name"])
+    fresh = gathered.select(
+        F.col("level").cast("bigint").alias("level"),
+        "id",
+        F.col("new_name").alias("name"),
+        code.alias("code"),
+        F.when(F.col("level") > 1, parent_code).alias("parent_code"),
+        F.element_at(key, -1).alias("position"),
+        *[F.when(F.size(names) > i, F.element_at(names, i + 1)).alias(_NAMES[i]) for i in range(4)],
+        key.alias("node_key"),
+        F.when(F.col("level") > 1, F.slice(key, 1, F.col("level") - 1)).alias("parent_key"),
+        F.col("path_ids").alias("id_path"),
+        F.lit(True).alias("is_new"),
+    )
+    return reliable_checkpoint(stored.unionByName(fresh.select(*stored.columns)))
 
 
 def rebuild_node_ids(nodes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ operators work on a flat node table, one row per node:
     district, subcounty, parish, village,
     node_key   array<bigint>  positions along the path, e.g. [3, 2, 1]
     parent_key array<bigint>  the parent's node_key (null for districts)
+    id_path    array<string>  stored IDs along the path
 
 `node_key` identifies a node even when names, IDs or codes repeat, and sorts
 nodes in depth-first stored order. Path names below a node's level are null.
@@ -49,12 +50,16 @@ def flatten_tree(tree: DataFrame) -> DataFrame:
         none.alias("village"),
         F.col("subcounties").alias("__children"),
     )
-    d = d.withColumn("node_key", F.array(F.col("position"))).withColumn("parent_key", F.lit(None).cast("array<bigint>"))
+    d = (
+        d.withColumn("node_key", F.array(F.col("position")))
+        .withColumn("parent_key", F.lit(None).cast("array<bigint>"))
+        .withColumn("id_path", F.array(F.col("id")))
+    )
     levels = [d]
     parent = d
     for level in (2, 3, 4):
         exploded = parent.select(
-            "code", "node_key", "district", "subcounty", "parish", F.posexplode("__children").alias("__pos", "__c")
+            "code", "node_key", "id_path", "district", "subcounty", "parish", F.posexplode("__children").alias("__pos", "__c")
         )
         cols = [
             F.lit(level).cast("bigint").alias("level"),
@@ -80,6 +85,7 @@ def flatten_tree(tree: DataFrame) -> DataFrame:
             child.alias("__children"),
             F.concat(F.col("node_key"), F.array((F.col("__pos") + 1).cast("bigint"))).alias("node_key"),
             F.col("node_key").alias("parent_key"),
+            F.concat(F.col("id_path"), F.array(F.col("__c.id"))).alias("id_path"),
         )
         levels.append(node)
         parent = node
