@@ -102,7 +102,11 @@ def append_new_facts(batch: DataFrame, nodes: DataFrame, sink: str) -> None:
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    facts.write.mode("append").partitionBy("source_file").parquet(sink)
+    # Group rows by file and block of lines before the partitioned write, so a
+    # task writes whole blocks: few files per delivery, and a large delivery
+    # is still spread over many tasks.
+    blocks = facts.repartition(F.col("source_file"), F.floor(F.col("line_no") / F.lit(1 << 16)))
+    blocks.write.mode("append").partitionBy("source_file").parquet(sink)
 
 
 def start_enrolment_facts(lines: DataFrame, nodes: DataFrame, sink: str, checkpoint: str):
