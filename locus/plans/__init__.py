@@ -39,6 +39,9 @@ REFERENCE_SQL = {
     "validate_percentages": "exam_percentage_checks",
     "registry_replace_upsert": "survey_replace_upsert",
     "unified_place_codes": "unified_place_codes",
+    "camel_case_names": "camel_case_school_names",
+    "clean_place_names": "enrolment_place_spellings",
+    "distinct_counts": "institution_distinct_counts",
 }
 
 
