@@ -42,6 +42,8 @@ REFERENCE_SQL = {
     "camel_case_names": "camel_case_school_names",
     "clean_place_names": "enrolment_place_spellings",
     "distinct_counts": "institution_distinct_counts",
+    "clean_facility_officer_names": "facility_officer_names",
+    "clean_survey_places": "survey_place_cleaning",
 }
 
 
