@@ -44,6 +44,9 @@ REFERENCE_SQL = {
     "distinct_counts": "institution_distinct_counts",
     "clean_facility_officer_names": "facility_officer_names",
     "clean_survey_places": "survey_place_cleaning",
+    "normalize_facility_names": "normalized_facility_names",
+    "facility_ids": "facility_keys",
+    "strip_place_qualifiers": "stripped_place_names",
 }
 
 
