@@ -47,6 +47,7 @@ REFERENCE_SQL = {
     "normalize_facility_names": "normalized_facility_names",
     "facility_ids": "facility_keys",
     "strip_place_qualifiers": "stripped_place_names",
+    "duplicate_facility_clusters": "name_clusters",
 }
 
 
