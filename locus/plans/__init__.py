@@ -48,6 +48,8 @@ REFERENCE_SQL = {
     "facility_ids": "facility_keys",
     "strip_place_qualifiers": "stripped_place_names",
     "duplicate_facility_clusters": "name_clusters",
+    "assign_location_codes": "enrolment_location_codes",
+    "assign_subcounty_codes": "institution_location_codes",
 }
 
 
