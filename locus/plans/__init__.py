@@ -50,6 +50,8 @@ REFERENCE_SQL = {
     "duplicate_facility_clusters": "name_clusters",
     "assign_location_codes": "enrolment_location_codes",
     "assign_subcounty_codes": "institution_location_codes",
+    "process_primary_enrolment": "primary_enrolment_facts",
+    "learners_by_location_year": "learners_per_place_year",
 }
 
 
