@@ -52,6 +52,7 @@ REFERENCE_SQL = {
     "assign_subcounty_codes": "institution_location_codes",
     "process_primary_enrolment": "primary_enrolment_facts",
     "learners_by_location_year": "learners_per_place_year",
+    "derive_school_batch": "primary_school_batch",
 }
 
 
