@@ -53,6 +53,8 @@ REFERENCE_SQL = {
     "process_primary_enrolment": "primary_enrolment_facts",
     "learners_by_location_year": "learners_per_place_year",
     "derive_school_batch": "primary_school_batch",
+    "process_secondary_enrolment": "secondary_enrolment_facts",
+    "process_exam_results": "exam_result_lines",
 }
 
 
