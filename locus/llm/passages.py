@@ -30,8 +30,8 @@ from locus.llm.words import SPACES, Words, mix, range_codes, runs_to_positions,
 KEY_WORDS = 6
 #: Words in one shard's index, unless a single key has more.
 SHARD_WORDS = 1_000_000
-#: A key that occurs more often is met window by window, so that its windows spread over all shards.
-FREQUENT = 1000
+#: A key that occurs more often would fill a shard by itself. Its windows meet one by one instead and spread over all shards.
+FREQUENT = 20_000
 
 
 def _window_keys(words: Words, length: int) -> np.ndarray:
@@ -255,15 +255,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
     """
     if not KEY_WORDS < length <= DEPTH:
         raise ValueError(f"length must be over {KEY_WORDS} and at most {DEPTH}")
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "text")
-    keys = map_batches(texts, _key_rows(length), "doc long, key long")
+    # both joins below read `texts` whole, so Spark shuffles it once and reuses that shuffle
+    texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    keys = map_batches(texts.select("doc", "text"), _key_rows(length), "doc long, key long")
     counts = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     repeated = (
         keys.join(counts, "key")
         .groupBy("doc")
         .agg(F.collect_set(F.struct("key", (F.col("n") > FREQUENT).alias("frequent"))).alias("repeated"))
     )
-    stretches = map_batches(texts.join(repeated, "doc").select("doc", "text", "repeated"), _repeated_stretches(length), "doc long, start int, windows int, route long, passage string")
+    stretches = map_batches(texts.join(repeated, "doc"), _repeated_stretches(length), "doc long, start int, windows int, route long, passage string")
     spans = (
         stretches.repartition("route")
         .sortWithinPartitions("route")
@@ -271,8 +272,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_list(F.struct("from", "to")).alias("spans"))
     )
-    rows = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("doc"), "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
-    joined = rows.join(spans, "doc", "left").select("row", "text", "spans")
+    joined = texts.join(spans, "doc", "left")
     kind = joined.schema["row"].dataType.simpleString()
     kept = map_batches(joined, _without_spans, f"row {kind}, text string, total long, removed long")
     return with_columns_from(kept, {"text": "text", "n_words": "total", "n_removed": "removed"})
