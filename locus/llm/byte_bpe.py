@@ -118,12 +118,12 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = _encoder(sent.value)
-        ids = [encoder.encode(text.as_py() or "") for text in batch.column("text")]
+        ids = [encoder.encode(text.as_py() or "") for text in batch.column("row").field("text")]
         ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
         return pa.record_batch({"row": batch.column("row"), "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
 
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     encoded = map_batches(rows, each, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
     return with_columns_from(encoded, {"ids": "ids"})
 
@@ -134,10 +134,10 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = sent.value
-        decoded = [None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column("ids"))]
+        decoded = [None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column("row").field("ids"))]
         return pa.record_batch({"row": batch.column("row"), "decoded": pa.array(decoded, pa.binary())})
 
-    rows = encoded.select(F.struct("*").alias("row"), "ids")
+    rows = encoded.select(F.struct("*").alias("row"))
     decoded = map_batches(rows, each, f"row {rows.schema['row'].dataType.simpleString()}, decoded binary")
     return with_columns_from(decoded, {"decoded": "decoded"})
 

@@ -105,7 +105,7 @@ def _benchmark_patterns(texts: list[str], window: int) -> list[Patterns]:
 def _find(sent, names: list[str | None]):
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         totals, hits, docs, items = [], [], [], []
-        for row, _, data, at in text_slices(batch.column("text")):
+        for row, _, data, at in text_slices(batch.column("row").field("text")):
             words = split_words(data, at, PUNCTUATION, lower=True)
             owner = words.owner
             edges = np.zeros(len(words.codes) + 1, dtype=np.int64)
@@ -155,7 +155,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
         raise ValueError(f"the benchmark has {size} bytes of text; at most {MOST_BENCHMARK_BYTES} can be sent to every task")
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit(""))).collect()
     sent = docs.sparkSession.sparkContext.broadcast(_benchmark_patterns([x[1] for x in items], window))
-    rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = docs.select(F.struct("*").alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
     found = map_batches(rows, _find(sent, [x[0] for x in items]), f"row {kind}, words long, hit long, items array<string>")
     found = found.withColumn("contaminated", (F.col("hit") > 0) & (one_in * F.col("hit") >= F.col("words")))
