@@ -11,29 +11,36 @@ from locus.llm.words import SPACES, mix, range_codes, split_words
 SHINGLE = 5
 
 
-@dataclass
-class Frequent:
-    """Shingles that many documents share, with counts. They only move to the end of the shared order."""
-
-    codes: np.ndarray
-    counts: np.ndarray
-
-    def __post_init__(self) -> None:
-        order = np.argsort(self.codes)
-        self.codes, self.counts = self.codes[order], self.counts[order]
+class SharedOrder:
+    """An order of shingles in which those that many texts have come late.
+
+    Shingles of common words meet by chance, so their place follows from the counts of
+    their words. Last come shingles that many documents were seen to share, such as
+    those of repeated passages. The counts are estimates from common words and shingles
+    alone: any order gives the same links, a good one compares fewer sets.
+    """
+
+    def __init__(self, words: dict[int, int], shingles: dict[int, int]):
+        self.levels = np.zeros(1 << 20, dtype=np.uint8)
+        for code, count in words.items():
+            place = (code & (2**64 - 1)) >> 44
+            self.levels[place] = max(self.levels[place], count.bit_length())
+        codes = np.array(sorted(shingles), dtype=np.uint64)
+        self.codes, self.sizes = codes, np.array([min(63, shingles[int(c)].bit_length()) for c in codes], dtype=np.uint64)
         self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.codes >> np.uint64(43)] = True
+        self.maybe[codes >> np.uint64(43)] = True
 
-    def place_last(self, codes: np.ndarray) -> np.ndarray:
-        """Codes whose numeric order is the shared order: rare shingles by hash, then frequent ones by count."""
-        out = codes.copy()
+    def place(self, codes: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Codes whose numeric order is the shared order, for shingles words[starts:ends]."""
+        total = np.concatenate([[0], np.cumsum(self.levels[words >> np.uint64(44)], dtype=np.int64)])
+        level = np.minimum(63, (total[ends] - total[starts]) // 2).astype(np.uint64)
+        out = level << np.uint64(57) | codes >> np.uint64(6)
         at = np.flatnonzero(self.maybe[codes >> np.uint64(43)])
-        if len(at):
+        if len(at) and len(self.codes):
             place = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
             same = self.codes[place] == codes[at]
             at, place = at[same], place[same]
-            size = np.minimum(63, np.log2(self.counts[place])).astype(np.uint64)
-            out[at] = np.uint64(1 << 63) | size << np.uint64(57) | codes[at] >> np.uint64(6)
+            out[at] = np.uint64(1 << 63) | self.sizes[place] << np.uint64(57) | codes[at] >> np.uint64(6)
         return out
 
 
@@ -53,7 +60,7 @@ class ShingleSets:
         return range_codes(mix(self.codes), self.first[:-1], self.first[1:])
 
 
-def shingle_sets(data: np.ndarray, text_at: np.ndarray, frequent: Frequent | None = None) -> ShingleSets:
+def shingle_sets(data: np.ndarray, text_at: np.ndarray, order: SharedOrder | None = None) -> ShingleSets:
     """Sets of SHINGLE consecutive words, A-Z folded; a shorter text has its whole sequence as the only one."""
     words = split_words(data, text_at, SPACES, lower=True)
     counts = words.counts
@@ -62,8 +69,8 @@ def shingle_sets(data: np.ndarray, text_at: np.ndarray, frequent: Frequent | Non
     starts = np.arange(first[-1]) + np.repeat(words.first[:-1] - first[:-1], own)
     lengths = np.repeat(np.minimum(counts, SHINGLE), own)
     codes = range_codes(words.codes, starts, starts + lengths) >> np.uint64(1)
-    if frequent is not None and len(frequent.codes):
-        codes = frequent.place_last(codes)
+    if order is not None:
+        codes = order.place(codes, words.codes, starts, starts + lengths)
     for i in np.flatnonzero(own > 1):
         codes[first[i] : first[i + 1]].sort()
     new = np.ones(len(codes), dtype=bool)

@@ -9,10 +9,11 @@ through the inverted lists of single prefix shingles. The boundary is where pair
 to cost more than the lists, whose length is measured first. Sets near the boundary
 publish both, so small and large ones still meet.
 
-A list isn't turned into pairs. Its smallest set leads it, and all sets that a leader
-meets form a family. Both sets of every possible link are in one family, where whole
-sets are compared as matrix products over the family's inverted lists. A family with
-more than BLOCK members is compared block by block in many tasks.
+Short lists give pairs, and a pair goes on only if the shingles it met by leave enough
+room for a link. A long list isn't turned into pairs. Its first set leads it, and all
+sets that a leader meets form a family. Both sets of every possible link are in one
+family, where whole sets are compared as matrix products over the family's inverted
+lists. A family with more than BLOCK members is compared block by block in many tasks.
 """
 
 from __future__ import annotations
@@ -25,14 +26,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locus.llm.frames import map_batches, table
-from locus.llm.shingles import Frequent, ShingleSets, shingle_sets
-from locus.llm.words import mix, runs_to_positions, text_slices
+from locus.llm.shingles import SharedOrder, ShingleSets, shingle_sets
+from locus.llm.words import SPACES, mix, runs_to_positions, split_words, text_slices
 from locus.operators.components import connected_components
 from locus.session import reliable_checkpoint
 
 PERCENT = 75
-#: Shingles in this many documents of a batch are counted as frequent; so many are sent to every task. Both only change the shared order.
-COMMON_IN_BATCH, MOST_FREQUENT = 16, 100_000
+#: Words and shingles found this often in a batch are counted as common, and so many of each are sent to every task. This only changes the shared order.
+COMMON_IN_BATCH, MOST_COMMON = 16, 100_000
+#: Sets in an inverted list up to which it gives pairs.
+LIST = 16
 #: Members of a family that are compared with each other in one task, at most twice.
 BLOCK = 1000
 #: Text of families compared in one go.
@@ -40,17 +43,26 @@ FAMILY_BYTES = 2 << 20
 
 
 def _common(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Shingles that many texts of the batch share, and in a row without code how long its inverted lists are."""
-    parts = [shingle_sets(data, at).codes for _, _, data, at in text_slices(batch.column("text"))]
-    codes, counts = np.unique(np.concatenate(parts), return_counts=True)
-    common = counts >= COMMON_IN_BATCH
-    return pa.record_batch(
-        {
-            "code": pa.array([None, *codes[common].tolist()], pa.int64()),
-            "n": pa.array([int((counts * counts).sum()), *counts[common].tolist()], pa.int64()),
-            "postings": pa.array([int(counts.sum()), *[0] * int(common.sum())], pa.int64()),
-        }
-    )
+    """Common words and shingles of the batch, and how many places its shingles and their inverted lists have."""
+    shingles, words = [], []
+    for _, _, data, at in text_slices(batch.column("text")):
+        shingles.append(shingle_sets(data, at).codes)
+        words.append(split_words(data, at, SPACES, lower=True).codes)
+    rows: list[tuple[str, int, int]] = []
+    for kind, parts in (("word", words), ("shingle", shingles)):
+        codes, counts = np.unique(np.concatenate(parts), return_counts=True)
+        common = counts >= COMMON_IN_BATCH
+        rows.extend((kind, code, n) for code, n in zip(codes[common].view(np.int64).tolist(), counts[common].tolist(), strict=True))
+    rows += [("places", 0, int(counts.sum())), ("met", 0, int((counts * counts)[~common].sum()))]
+    return pa.RecordBatch.from_pylist([{"kind": kind, "code": code, "n": n} for kind, code, n in rows])
+
+
+def _shared_order(texts: DataFrame) -> tuple[SharedOrder, float]:
+    """The shared order of shingles, and the mean length of the inverted list that a shingle is in."""
+    counts = reliable_checkpoint(map_batches(texts, _common, "kind string, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n")))
+    words, shingles = ({r["code"]: r["n"] for r in counts.where(F.col("kind") == kind).orderBy(F.desc("n"), "code").limit(MOST_COMMON).collect()} for kind in ("word", "shingle"))
+    total = {r["kind"]: r["n"] for r in counts.where("kind IN ('places', 'met')").collect()}
+    return SharedOrder(words, shingles), total.get("met", 0) / max(1, total.get("places", 0))
 
 
 def _prefix(sizes: np.ndarray, percent: int) -> np.ndarray:
@@ -86,21 +98,48 @@ def _signatures(sets: ShingleSets, small: int, percent: int) -> tuple[np.ndarray
     return np.concatenate(owners), np.concatenate(codes)
 
 
-def _leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (signature, name) in this order, each set with the first one of its list."""
-    signature, leader = None, None
-    for batch in batches:
-        codes, names = (batch.column(c).to_numpy() for c in ("signature", "name"))
-        new = np.ones(len(codes), dtype=bool)
-        new[1:] = codes[1:] != codes[:-1]
-        leaders = names[np.maximum.accumulate(np.where(new, np.arange(len(codes)), 0))]
-        if codes[0] == signature:
-            until = int(np.argmax(new[1:])) + 1 if new[1:].any() else len(codes)
-            leaders[:until] = leader
-        signature, leader = codes[-1], leaders[-1]
-        met = leaders != names
-        pairs = np.unique(np.stack([leaders[met], names[met]]), axis=1)
-        yield pa.record_batch({"leader": pa.array(pairs[0]), "name": pa.array(pairs[1])})
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (signature, name, size) in this order, the sets that meet in each inverted list.
+
+    A list of up to LIST sets gives its pairs. A longer one is too long for that and
+    ties every set to its first one, as `family`.
+    """
+    kept = np.zeros((3, 0), dtype=np.int64)
+    leader = None  # signature, name and size, while a long list goes on
+    done = False
+    while not done:
+        batch = next(batches, None)
+        done = batch is None
+        rows = kept if done else np.concatenate([kept, np.stack([batch.column(c).to_numpy() for c in ("signature", "name", "size")])], axis=1)
+        if not rows.shape[1]:
+            continue
+        # sets that several batches published
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))]
+        starts = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1]))
+        lengths = np.diff(np.append(starts, rows.shape[1]))
+        first = np.repeat(starts, lengths)
+        leaders = rows[:, first]
+        long = np.repeat(lengths > LIST, lengths)
+        if leader is not None and rows[0, 0] == leader[0]:
+            leaders[:, : lengths[0]] = leader[:, None]
+            long[: lengths[0]] = True
+        last = slice(starts[-1], None)
+        kept = rows[:, :0]
+        if not done and not long[-1]:
+            kept = rows[:, last]
+            rows, leaders, long = rows[:, : starts[-1]], leaders[:, : starts[-1]], long[: starts[-1]]
+            leader = None
+        else:
+            leader = leaders[:, -1]
+        tied = long & (leaders[1] != rows[1])
+        a, b, family = [leaders[1:, tied]], [rows[1:, tied]], [np.ones(int(tied.sum()), dtype=bool)]
+        for gap in range(1, LIST):
+            same = np.flatnonzero((rows[0, gap:] == rows[0, :-gap]) & ~long[gap:])
+            a.append(rows[1:, same])
+            b.append(rows[1:, same + gap])
+            family.append(np.zeros(len(same), dtype=bool))
+        a, b = np.concatenate(a, axis=1), np.concatenate(b, axis=1)
+        yield pa.record_batch({"leader": pa.array(a[0]), "name": pa.array(b[0]), "leader_size": pa.array(a[1]), "size": pa.array(b[1]), "family": pa.array(np.concatenate(family))})
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -187,12 +226,9 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     null doc_id stands alone as well, with a null component_id.
     """
     texts = docs.select("doc_id", "text")
-    common = map_batches(texts.select("text"), _common, "code long, n long, postings long").groupBy("code").agg(F.sum("n").alias("n"), F.sum("postings").alias("postings"))
-    rows = common.orderBy(F.col("code").isNotNull(), F.desc("n"), "code").limit(MOST_FREQUENT + 1).collect()
-    lists, rows = rows[:1], rows[1:]
-    frequent = Frequent(np.array([r["code"] for r in rows], dtype=np.uint64), np.array([r["n"] for r in rows], dtype=np.float64))
-    small = largest_small_set(lists[0]["n"] / max(1, lists[0]["postings"]) if lists else 1.0, percent)
-    sent = docs.sparkSession.sparkContext.broadcast(frequent)
+    order, list_length = _shared_order(texts.select("text"))
+    small = largest_small_set(list_length, percent)
+    sent = docs.sparkSession.sparkContext.broadcast(order)
 
     def names(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_sets(data, at) for _, _, data, at in text_slices(batch.column("text"))]
@@ -209,12 +245,20 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             first[np.unique(name, return_index=True)[1]] = True
             first &= ~np.isin(name, seen)
             seen = np.union1d(seen, name)
-            found.append((codes[first[owner]], name[owner[first[owner]]]))
-        return pa.record_batch({"signature": pa.array(np.concatenate([x[0] for x in found]).view(np.int64)), "name": pa.array(np.concatenate([x[1] for x in found]).view(np.int64))})
+            owner, codes = owner[first[owner]], codes[first[owner]]
+            found.append((codes, name[owner], sets.sizes[owner]))
+        return pa.record_batch({"signature": pa.array(np.concatenate([x[0] for x in found]).view(np.int64)), "name": pa.array(np.concatenate([x[1] for x in found]).view(np.int64)), "size": pa.array(np.concatenate([x[2] for x in found]))})
 
     sets = reliable_checkpoint(map_batches(texts, names, "doc_id long, n long, name long"))
-    met = map_batches(texts.select("text"), signatures, "signature long, name long").repartition("signature").sortWithinPartitions("signature", "name")
-    families = reliable_checkpoint(met.mapInArrow(_leaders, "leader long, name long").distinct())
+    published = map_batches(texts.select("text"), signatures, "signature long, name long, size long")
+    met = published.repartition("signature").sortWithinPartitions("signature", "name").mapInArrow(_met, "leader long, name long, leader_size long, size long, family boolean")
+    pairs = met.groupBy("leader", "name").agg(F.max("family").alias("family"), F.count("*").alias("shared"), F.max("leader_size").alias("a"), F.max("size").alias("b"))
+    # What two large sets can share: all shingles that met, and what lies beyond a prefix.
+    # A pair that also met in a long list is compared in that list's family.
+    beyond = F.greatest(*(F.ceil(F.col(n) * percent / 100) - 1 for n in ("a", "b")))
+    possible = (100 + percent) * (F.col("shared") + beyond) >= percent * (F.col("a") + F.col("b"))
+    alike = 100 * F.least("a", "b") >= percent * F.greatest("a", "b")
+    families = reliable_checkpoint(pairs.where(F.col("family") | alike & ((F.least("a", "b") <= small) | possible)).select("leader", "name"))
     sizes = families.groupBy("leader").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("long").alias("blocks"))
     members = families.unionByName(sizes.select("leader", F.col("leader").alias("name"))).join(sizes, "leader")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -222,7 +266,7 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     members = members.select("leader", "name", own.alias("own"), other).select("leader", "name", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     chosen = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     compared = members.join(chosen, "name").join(texts, "doc_id").select("leader", "i", "j", "name", "text")
-    links = compared.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j").mapInArrow(_compare(percent), "a long, b long")
+    links = reliable_checkpoint(compared.repartition("leader", "i", "j").sortWithinPartitions("leader", "i", "j").mapInArrow(_compare(percent), "a long, b long"))
     groups = connected_components(links, "a", "b").select(F.col("node").alias("name"), "component")
     placed = sets.where("n > 0").join(groups, "name", "left").select("doc_id", "n", F.coalesce("component", "name").alias("place"))
     lowest = placed.groupBy("place").agg(F.min("doc_id").alias("component_id"))
