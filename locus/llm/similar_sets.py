@@ -36,6 +36,8 @@ PERCENT = 75
 COMMON_IN_BATCH, MOST_COMMON = 16, 100_000
 #: Sets in an inverted list up to which it gives pairs.
 LIST = 16
+#: A prefix is longer by one shingle for this many in the set, and linked sets then share as many more. Chance meetings of long texts don't.
+SPARE = 16
 #: Members of a family that are compared with each other in one task, at most twice.
 BLOCK = 1000
 #: Text of families compared in one go.
@@ -85,7 +87,7 @@ def _signatures(sets: ShingleSets, small: int, percent: int) -> tuple[np.ndarray
     sizes = sets.sizes
     prefix = _prefix(sizes, percent)
     # a link spans sizes from `percent` to 100: small sets that a large one can link to publish shingles, too
-    single = np.where(100 * sizes > percent * small, prefix, 0)
+    single = np.where(100 * sizes > percent * small, prefix + sizes // SPARE, 0)
     owners = [np.repeat(np.arange(len(sizes)), single)]
     codes = [mix(sets.codes[runs_to_positions(sets.first[:-1], single)])]
     is_small = (sizes > 2) & (sizes <= small)
@@ -131,6 +133,10 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             leader = None
         else:
             leader = leaders[:, -1]
+        # how many lists each set has met others in, given as its pair with itself
+        alone = np.repeat(lengths == 1, lengths)[: rows.shape[1]] & ~long
+        own, at, lists = np.unique(rows[1, ~alone], return_index=True, return_counts=True)
+        sizes = rows[2, ~alone][at]
         tied = long & (leaders[1] != rows[1])
         a, b, family = [leaders[1:, tied]], [rows[1:, tied]], [np.ones(int(tied.sum()), dtype=bool)]
         for gap in range(1, LIST):
@@ -138,8 +144,10 @@ def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             a.append(rows[1:, same])
             b.append(rows[1:, same + gap])
             family.append(np.zeros(len(same), dtype=bool))
-        a, b = np.concatenate(a, axis=1), np.concatenate(b, axis=1)
-        yield pa.record_batch({"leader": pa.array(a[0]), "name": pa.array(b[0]), "leader_size": pa.array(a[1]), "size": pa.array(b[1]), "family": pa.array(np.concatenate(family))})
+        shared = np.concatenate([lists, np.ones(sum(map(len, family)), dtype=np.int64)])
+        a, b = (np.concatenate([np.stack([own, sizes]), *x], axis=1) for x in (a, b))
+        family = np.concatenate([np.zeros(len(own), dtype=bool), *family])
+        yield pa.record_batch({"leader": pa.array(a[0]), "name": pa.array(b[0]), "leader_size": pa.array(a[1]), "size": pa.array(b[1]), "family": pa.array(family), "lists": pa.array(shared)})
 
 
 def _linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -251,14 +259,18 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     sets = reliable_checkpoint(map_batches(texts, names, "doc_id long, n long, name long"))
     published = map_batches(texts.select("text"), signatures, "signature long, name long, size long")
-    met = published.repartition("signature").sortWithinPartitions("signature", "name").mapInArrow(_met, "leader long, name long, leader_size long, size long, family boolean")
-    pairs = met.groupBy("leader", "name").agg(F.max("family").alias("family"), F.count("*").alias("shared"), F.max("leader_size").alias("a"), F.max("size").alias("b"))
+    met = published.repartition("signature").sortWithinPartitions("signature", "name").mapInArrow(_met, "leader long, name long, leader_size long, size long, family boolean, lists long")
+    pairs = met.groupBy("leader", "name").agg(F.max("family").alias("family"), F.sum("lists").alias("shared"), F.max("leader_size").alias("a"), F.max("size").alias("b"))
+    pairs = reliable_checkpoint(pairs)
     # What two large sets can share: all shingles that met, and what lies beyond a prefix.
     # A pair that also met in a long list is compared in that list's family.
-    beyond = F.greatest(*(F.ceil(F.col(n) * percent / 100) - 1 for n in ("a", "b")))
+    beyond = F.greatest(*(F.ceil(F.col(n) * percent / 100) - 1 - F.floor(F.col(n) / SPARE) for n in ("a", "b")))
     possible = (100 + percent) * (F.col("shared") + beyond) >= percent * (F.col("a") + F.col("b"))
     alike = 100 * F.least("a", "b") >= percent * F.greatest("a", "b")
-    families = reliable_checkpoint(pairs.where(F.col("family") | alike & ((F.least("a", "b") <= small) | possible)).select("leader", "name"))
+    close = pairs.where((F.col("leader") != F.col("name")) & ~F.col("family") & alike & ((F.least("a", "b") <= small) | possible))
+    # A family needs only sets that met often enough for a link with the smallest set they could have one with.
+    often = pairs.where((F.col("leader") == F.col("name")) & (F.col("shared") > F.floor(F.col("b") * percent / 100 / SPARE))).select("name")
+    families = reliable_checkpoint(close.select("leader", "name").unionByName(pairs.where("family").select("leader", "name").join(often, "name").select("leader", "name")))
     sizes = families.groupBy("leader").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("long").alias("blocks"))
     members = families.unionByName(sizes.select("leader", F.col("leader").alias("name"))).join(sizes, "leader")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
