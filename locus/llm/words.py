@@ -26,6 +26,7 @@ SLICE_BYTES = 4 << 20
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_FOLDED_CODES = np.concatenate([_BYTE_CODES[:65], _BYTE_CODES[97:123], _BYTE_CODES[91:]])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
 _PLACE_CODES = _RNG.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -94,10 +95,7 @@ def split_words(data: np.ndarray, text_at: np.ndarray, separators: bytes, lower:
     """Words are the longest runs of bytes outside `separators`; `lower` folds A-Z before hashing."""
     inside = np.ones(256, dtype=bool)
     inside[list(separators)] = False
-    codes = _BYTE_CODES
-    if lower:
-        codes = codes.copy()
-        codes[65:91] = codes[97:123]
+    codes = _FOLDED_CODES if lower else _BYTE_CODES
     word = inside[data]
     starts, ends = word.copy(), word.copy()
     starts[1:] &= ~word[:-1]
@@ -110,6 +108,11 @@ def split_words(data: np.ndarray, text_at: np.ndarray, separators: bytes, lower:
     return Words(data, text_at, begin, end, np.searchsorted(begin, text_at), range_codes(codes[data], begin, end))
 
 
+def opening_codes(words: Words, size: int) -> np.ndarray:
+    """A hash of the first `size` bytes of each word, A-Z folded; shorter words count whole."""
+    return range_codes(_FOLDED_CODES[words.data], words.begin, np.minimum(words.end, words.begin + size))
+
+
 def range_codes(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A hash of each values[begin:end]: equal runs of values get equal hashes, wherever they stand."""
     up, down = _steps(len(values))
