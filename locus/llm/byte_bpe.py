@@ -26,6 +26,8 @@ from locus.llm.frames import map_batches, table, with_columns_from
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of texts whose ids a task keeps, and the longest such part.
 KEPT_PARTS, KEPT_LENGTH = 400_000, 40
+#: Texts encoded together.
+TEXTS = 250
 
 
 def _byte_letters() -> dict[int, str]:
@@ -87,19 +89,20 @@ class Encoder:
         # a part that is a token as it stands is that token, even where no merges lead to it
         return {part: np.array([self.whole[data]] if data in self.whole else own, dtype=np.int32).tobytes() for part, data, own in zip(parts, raw, ids, strict=True)}
 
-    def encode(self, text: str) -> bytes:
-        parts = self.split.findall(text)
-        missing = set(parts).difference(self.kept)
-        if not missing:
-            return b"".join(map(self.kept.__getitem__, parts))
-        new = self._add(missing)
-        if len(self.kept) + len(new) > KEPT_PARTS:
-            own = {part: self.kept[part] for part in set(parts).intersection(self.kept)} | new
-            self.kept.clear()
-        else:
-            own = new
-        self.kept.update((part, ids) for part, ids in new.items() if len(part) <= KEPT_LENGTH)
-        return b"".join(own[part] if part in own else self.kept[part] for part in parts)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. New parts of all texts are encoded together."""
+        split = [self.split.findall(text) for text in texts]
+        missing = set().union(*split).difference(self.kept)
+        own = self._add(missing) if missing else {}
+        if len(self.kept) + len(own) > KEPT_PARTS:
+            own = {part: self.kept[part] for part in set().union(*split).intersection(self.kept)} | own
+            self.kept = {}
+        long = {part: ids for part, ids in own.items() if len(part) > KEPT_LENGTH}
+        self.kept.update(own)
+        ids = [b"".join(map(self.kept.__getitem__, parts)) for parts in split]
+        for part in long:
+            del self.kept[part]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -118,7 +121,10 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = _encoder(sent.value)
-        ids = [encoder.encode(text.as_py() or "") for text in batch.column("row").field("text")]
+        texts = batch.column("row").field("text")
+        ids = []
+        for begin in range(0, len(texts), TEXTS):
+            ids.extend(encoder.encode([text or "" for text in texts.slice(begin, TEXTS).to_pylist()]))
         ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
         return pa.record_batch({"row": batch.column("row"), "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
