@@ -119,7 +119,7 @@ def _repeated_stretches(length: int):
     def each(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         docs = batch.column("doc").to_numpy(zero_copy_only=False)
         found = []
-        for row, to, data, at in text_slices(batch.column("text")):
+        for row, to, data, at in text_slices(batch.column("text"), 2 << 20):
             words = split_words(data, at, SPACES)
             owner, keys, begin, windows = _stretches(words, length)
             again, frequent = _listed(batch.column("repeated").slice(row, to - row), owner, keys)

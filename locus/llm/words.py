@@ -22,7 +22,7 @@ SPACES = bytes([0x20, *range(0x09, 0x0E)])
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _RNG = np.random.default_rng(20240229)
 _BYTE_CODES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -42,7 +42,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def _steps(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash's base and of its inverse, kept for the usual buffer size."""
-    size = max(n + 1, SLICE_BYTES // 4)
+    size = max(n + 1, SLICE_BYTES)
     kept = next(iter(_powers), 0)
     if kept < size:
         _powers.clear()
