@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locus.llm.byte_bpe import decode_ids, encode_texts
+from locus.llm.byte_bpe import encode_texts
 from locus.llm.decontamination import find_benchmark_passages
 from locus.llm.frames import table
 from locus.llm.language import learn_languages, predict_language
@@ -48,9 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Add token ids, their number, and whether they decode to the very text."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(docs, ranks), ranks)
-    same = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return decoded.select(*docs.columns, "ids", F.size("ids").alias("n_tokens"), same.alias("intact"))
+    return encode_texts(docs, ranks, verify=True).select(*docs.columns, "ids", F.size("ids").alias("n_tokens"), "intact")
 
 
 STAGES = [

@@ -110,28 +110,38 @@ def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
     return Encoder(list(tokens))
 
 
-def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
+def _decode(tokens: tuple[bytes, ...], ids: np.ndarray) -> bytes:
+    return b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
+def encode_texts(docs: DataFrame, ranks_path: str, verify: bool = False) -> DataFrame:
     """Add `ids` (array of int), the tokens of `text`, to the columns of `docs`.
 
     `ranks_path` names a file of base64 tokens and ranks on the machine that plans the
     job; tasks get its content. Special tokens in a text are ordinary text. Null and
-    empty texts have no ids. A column `ids` is replaced.
+    empty texts have no ids. With `verify`, `intact` says whether the ids decode to the
+    very text. Columns `ids` and `intact` are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(tuple(read_ranks(ranks_path)))
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         encoder = _encoder(sent.value)
-        texts = batch.column("row").field("text")
-        ids = []
-        for begin in range(0, len(texts), TEXTS):
-            ids.extend(encoder.encode([text or "" for text in texts.slice(begin, TEXTS).to_pylist()]))
+        column = batch.column("row").field("text")
+        ids, intact = [], []
+        for begin in range(0, len(column), TEXTS):
+            texts = [text or "" for text in column.slice(begin, TEXTS).to_pylist()]
+            ids.extend(encoder.encode(texts))
+            if verify:
+                intact.extend(_decode(sent.value, np.frombuffer(own, np.int32)) == text.encode() for own, text in zip(ids[begin:], texts, strict=True))
         ends = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(ids))])
-        return pa.record_batch({"row": batch.column("row"), "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
+        columns = {"row": batch.column("row"), "ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+        return pa.record_batch(columns | ({"intact": pa.array(intact, pa.bool_())} if verify else {}))
 
     rows = docs.select(F.struct("*").alias("row"))
-    encoded = map_batches(rows, each, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
-    return with_columns_from(encoded, {"ids": "ids"})
+    more = ", intact boolean" if verify else ""
+    encoded = map_batches(rows, each, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>{more}")
+    return with_columns_from(encoded, {"ids": "ids"} | ({"intact": "intact"} if verify else {}))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -140,7 +150,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = sent.value
-        decoded = [None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column("row").field("ids"))]
+        decoded = [None if ids is None else _decode(tokens, ids) for ids in (x.values.to_numpy() if x.is_valid else None for x in batch.column("row").field("ids"))]
         return pa.record_batch({"row": batch.column("row"), "decoded": pa.array(decoded, pa.binary())})
 
     rows = encoded.select(F.struct("*").alias("row"))
