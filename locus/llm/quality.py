@@ -123,9 +123,9 @@ def score_quality(docs: DataFrame) -> DataFrame:
     texts = docs.select("text")
     rows = map_batches(texts, _vote_rows, "votes string").groupBy("votes").count().orderBy("votes").collect()
     total = sum(r["count"] for r in rows)
-    patterns = np.array([["01-".index(c) if c != "-" else -1 for c in r["votes"]] for r in rows], dtype=np.int64).reshape(len(rows), -1)
     weights = np.zeros((1 << SHAPE_BITS) + 1)
     if rows:
+        patterns = np.array([["01-".index(c) if c != "-" else -1 for c in r["votes"]] for r in rows], dtype=np.int64)
         good = dict(zip((r["votes"] for r in rows), estimate_accuracies(patterns, np.array([r["count"] for r in rows], dtype=float)), strict=True))
         part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, SAMPLE / total) * (1 << 20))
         sample = map_batches(texts.where(part), _sample_rows, "votes string, shapes binary").collect()
