@@ -292,6 +292,7 @@ THEME_HEADER_MAPS = {
     "education": {
         "School": "school_name",
         "Primary": "primary_level",
+        "Secondary": "secondary_level",
         "Students": "student_count",
         "Teachers": "teacher_count",
     },

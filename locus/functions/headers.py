@@ -80,7 +80,8 @@ def standard_name(header: Column, file_name: Column, data_type: Column, theme: C
 def standardize_catalog_headers(catalog: DataFrame) -> DataFrame:
     """One row per file and header position with its standard name.
 
-    Names that collide within a file get '_2', '_3', ... in header order.
+    Names that collide within a file get '_2', '_3', ... in header order; a
+    number that would give another header's name is skipped.
     """
     dt = classify.data_type(F.col("file_name"), F.col("columns"), F.col("first_row"))
     th = classify.theme(F.col("file_name"), F.col("columns"))
@@ -98,11 +99,17 @@ def standardize_catalog_headers(catalog: DataFrame) -> DataFrame:
         standard_name(F.col("header"), F.col("file_name"), F.col("data_type"), F.col("thematic_area")).alias("__name"),
     )
     rn = F.row_number().over(Window.partitionBy("file_name", "__name").orderBy("position"))
-    return named.withColumn("__rn", rn).select(
+    names = F.collect_set("__name").over(Window.partitionBy("file_name"))
+    named = named.withColumns({"__rn": rn, "__names": names})
+    numbered = F.filter(
+        F.transform(F.sequence(F.lit(2), F.col("__rn") + F.size("__names")), lambda i: F.concat("__name", F.lit("_"), i.cast("string"))),
+        lambda n: ~F.array_contains("__names", n),
+    )
+    return named.select(
         "file_name",
         "position",
         "header",
-        F.when(F.col("__rn") == 1, F.col("__name")).otherwise(F.concat("__name", F.lit("_"), F.col("__rn").cast("string"))).alias("column_name"),
+        F.when(F.col("__rn") == 1, F.col("__name")).otherwise(F.get(numbered, F.col("__rn") - 2)).alias("column_name"),
     )
 
 
@@ -128,10 +135,11 @@ def standardize_dataframe_headers(
         .orderBy("__pos")
         .collect()
     )
-    seen: dict[str, int] = {}
-    out = []
+    given = {r["n"] for r in names}
+    out: list[str] = []
     for r in names:
-        k = seen.get(r["n"], 0) + 1
-        seen[r["n"]] = k
-        out.append(r["n"] if k == 1 else f"{r['n']}_{k}")
+        name, k = r["n"], 2
+        while name in out or (k > 2 and name in given):
+            name, k = f"{r['n']}_{k}", k + 1
+        out.append(name)
     return df.toDF(*out)

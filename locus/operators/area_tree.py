@@ -80,42 +80,26 @@ def batch_places(lines: DataFrame, order: Column, last_order: Column | None = No
 def extend_tree(nodes: DataFrame, places: DataFrame) -> DataFrame:
     """Add the batch's places to the tree without changing any stored node.
 
-    A place is a stored node when, walking down from the root, each level's
-    ID is found among the children of the node found above it; when several
-    siblings carry the ID, the last in stored order is used. New children of a
+    A place is the stored node that has its ID, wherever that node stands; of
+    several, the last in stored order. Such a node keeps its name and code, and
+    stored nodes with other IDs never match. New children of a
     parent are numbered in order of first appearance after the parent's
     highest stored ordinal, and their code is the parent's code plus the level
     letter and an ordinal of at least two digits. A new node takes its first
     spelling; a new village its last.
 
-    The walk is done in one pass over ID paths: stored nodes reachable by the
-    walk have unique stored-ID paths, so candidates match them with one
-    equi-join; each new node's code and key are then its deepest stored
+    All places are matched with one equi-join on their ID; each new node's code
+    and key are then its deepest stored
     ancestor's plus the suffixes of the new nodes below it. All tables here
     are the size of the hierarchy. Returns the extended node table with
-    `is_new`; `nodes` needs the `id_path` column of flatten_tree.
+    `is_new`.
     """
     places = reliable_checkpoint(places)
     stored = reliable_checkpoint(nodes.withColumn("is_new", F.lit(False)))
     root = F.array().cast("array<bigint>")
-    # Stored nodes the walk can reach: the last sibling of each (parent, id), all the way up.
-    last = Window.partitionBy(F.coalesce("parent_key", root), "id").orderBy(F.col("node_key").desc())
-    flagged = stored.select("node_key", "level", (F.row_number().over(last) == 1).alias("__win"))
-    ancestors = stored.select(
-        "node_key", F.explode(F.sequence(F.lit(1), F.size("node_key"))).alias("__j")
-    ).select("node_key", F.slice("node_key", 1, F.col("__j")).alias("__anc"))
-    reach = (
-        ancestors.join(flagged.select(F.col("node_key").alias("__anc"), "__win"), "__anc")
-        .groupBy("node_key")
-        .agg(F.min(F.col("__win").cast("int")).alias("__ok"))
-        .filter(F.col("__ok") == 1)
-        .select("node_key")
-    )
-    reachable = stored.join(reach, "node_key", "left_semi").select(
-        F.col("id_path").alias("path_ids"),
-        F.col("node_key").alias("__skey"),
-        F.col("code").alias("__scode"),
-        F.col("name").alias("__sname"),
+    # An ID spells its whole path, so a place is matched on its own ID alone.
+    matches = stored.groupBy("level", "id").agg(F.max(F.struct("node_key", "code", "name")).alias("__m")).select(
+        "level", "id", F.col("__m.node_key").alias("__skey"), F.col("__m.code").alias("__scode"), F.col("__m.name").alias("__sname")
     )
     cand = places.select(
         "level",
@@ -123,7 +107,7 @@ def extend_tree(nodes: DataFrame, places: DataFrame) -> DataFrame:
         F.element_at("path_ids", -1).alias("id"),
         "first_ord",
         F.when(F.col("level") == 4, F.col("last_name")).otherwise(F.col("first_name")).alias("new_name"),
-    ).join(reachable, "path_ids", "left")
+    ).join(matches, ["level", "id"], "left")
     # Parent of each candidate: stored (known key) or new; stored siblings give the offsets.
     sibs = stored.groupBy(F.coalesce("parent_key", root).alias("__pk")).agg(
         F.max(ordinal(F.col("code"))).alias("__maxord"), F.count(F.lit(1)).alias("__nsib")

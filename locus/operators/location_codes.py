@@ -9,8 +9,8 @@ deeper ones. When tree nodes share a path, the last in stored order wins, so
 each lookup has one row per path and a line is never multiplied.
 
 The lookups hold one row per tree node, which is bounded by the number of
-places, not by the number of lines. They are broadcast when a count proves
-them small, so coding a table is one pass with no shuffle of the lines.
+places, not by the number of lines. Adaptive execution broadcasts them when
+their measured size allows it; otherwise the lines are shuffled to them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from locus import config
 from locus.functions import text
-from locus.sources.tables import broadcast_if_small
 
 _KEYS = ("__k1", "__k2", "__k3", "__k4")
 
@@ -29,9 +28,8 @@ def _key(level: str, c: Column) -> Column:
     return text.strip_qualifier(level, c)
 
 
-def code_lookups(nodes: DataFrame, depth: int = 4, broadcast_rows: int = 5_000_000) -> list[DataFrame]:
+def code_lookups(nodes: DataFrame, depth: int = 4) -> list[DataFrame]:
     """One lookup per level down to `depth`: normalised path -> code of the last such node."""
-    small = nodes.count() <= broadcast_rows
     keyed = nodes.select(
         "level", "code", "node_key", *[_key(config.LEVELS[i], F.col(config.LEVELS[i])).alias(_KEYS[i]) for i in range(depth)]
     )
@@ -42,7 +40,7 @@ def code_lookups(nodes: DataFrame, depth: int = 4, broadcast_rows: int = 5_000_0
             .groupBy(*_KEYS[:lv])
             .agg(F.max_by("code", "node_key").alias(f"__code{lv}"))
         )
-        out.append(F.broadcast(lk) if small else lk)
+        out.append(lk)
     return out
 
 

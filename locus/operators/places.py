@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from locus import config
 from locus.functions import text
-from locus.sources.tables import broadcast_if_small, line_order
+from locus.sources.tables import line_order
 
 _LEVELS = config.LEVELS
 
@@ -38,24 +38,20 @@ def master_by_level(master: DataFrame) -> DataFrame:
     return master.select("level", "name").distinct()
 
 
-def validate_against_master(lines: DataFrame, master: DataFrame, broadcast_rows: int = 5_000_000) -> DataFrame:
+def validate_against_master(lines: DataFrame, master: DataFrame) -> DataFrame:
     """Per line: the levels whose trimmed name is not in that level's master list.
 
     Levels are checked separately, not as a path; null names are not checked.
-    With an empty master list every line is valid. The master list is a
-    dimension table (one row per known place), broadcast when a count proves
-    it small.
+    With an empty master list every line is valid.
     """
     names = master_by_level(master)
-    n_master = names.count()
-    names = F.broadcast(names) if n_master <= broadcast_rows else names
     df = lines
     present = [lv for lv in _LEVELS if lv in lines.columns]
     for lv in present:
         known = names.filter(F.col("level") == lv).select(F.col("name").alias(f"__m_{lv}"), F.lit(True).alias(f"__f_{lv}"))
         df = df.withColumn(f"__v_{lv}", text.strip_ws(F.col(lv)))
         df = df.join(known, F.col(f"__v_{lv}") == F.col(f"__m_{lv}"), "left").drop(f"__m_{lv}")
-    if n_master == 0:
+    if names.isEmpty():
         missing = F.array().cast("array<string>")
     else:
         missing = F.array_compact(
@@ -206,11 +202,15 @@ def abbreviation_codes(lines: DataFrame, order: Column | None = None) -> DataFra
         .agg(F.min("__ord").alias("first"))
         .withColumn("base", text.base_abbreviation(F.col("name")))
     )
-    rank = F.row_number().over(Window.partitionBy("base").orderBy("first", "li", "name"))
-    codes = names.withColumn("__r", rank).select(
-        "li", "name", F.when(F.col("__r") == 1, F.col("base")).otherwise(F.concat("base", (F.col("__r") - 1).cast("string"))).alias("abbr")
-    )
-    codes = broadcast_if_small(codes, 5_000_000)
+    # A number is skipped when base and number together are another place's base.
+    ranked = names.withColumn("__r", F.row_number().over(Window.partitionBy("base").orderBy("first", "li", "name")))
+    bases = names.select("base").distinct()
+    stem = F.regexp_extract("base", r"^(.*\D)[1-9]\d*$", 1)
+    taken = bases.select(stem.alias("base"), F.expr("cast(regexp_extract(base, '([1-9][0-9]*)$', 1) as bigint)").alias("n")).where("base != ''")
+    taken = taken.groupBy("base").agg(F.array_sort(F.collect_set("n")).alias("__taken"))
+    number = F.aggregate(F.coalesce("__taken", F.array().cast("array<bigint>")), F.col("__r").cast("bigint") - 1, lambda k, t: F.when(t <= k, k + 1).otherwise(k))
+    abbr = F.when(F.col("__r") == 1, F.col("base")).otherwise(F.concat("base", number.cast("string")))
+    codes = ranked.join(taken, "base", "left").select("li", "name", abbr.alias("abbr"))
     out = keyed
     for i, lv in enumerate(present):
         c = codes.filter(F.col("li") == i).select(F.col("name").alias(f"__n_{lv}"), F.col("abbr").alias(f"__a_{lv}"))

@@ -77,12 +77,3 @@ def rank_lines(df: DataFrame, name: str = "ord", block_bits: int = 16) -> DataFr
     """
     blk = F.struct(F.col("source_file").alias("f"), F.floor(F.col("line_no") / F.lit(1 << block_bits)).cast("bigint").alias("b"))
     return rank_in_blocks(df, [], blk, [F.col("source_file"), F.col("line_no")], name)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark `df` for broadcast only when a count proves it has at most `max_rows` rows.
-
-    Otherwise the join falls back to a shuffle join that AQE may still turn
-    into a broadcast at run time.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df

@@ -7,8 +7,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from locus.functions import headers
 from locus.operators import area_tree as tree_ops
-from locus.operators import duplicates, quality, registry
+from locus.operators import duplicates, places, quality, registry
+from locus.operators.components import connected_components
 from locus.operators.location_codes import assign_location_codes
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import rank_lines
@@ -84,6 +86,34 @@ def test_extend_numbers_after_highest_and_is_idempotent(spark):
     assert again.filter("is_new").count() == 0
 
 
+def test_extend_matches_stored_places_by_their_own_id(spark):
+    """A stored place keeps its code even where its stored parent has another ID."""
+    subs = [("s-old-seba", "Seba", "D01S01", [("p-alpha-seba-moru", "Moru", "D01S01P01", [])])]
+    nodes = tree_io.flatten_tree(spark.createDataFrame([("d-alpha", "Alpha", "D01", subs)], TREE))
+    schema = "source_file string, line_no long, district string, subcounty string, parish string, village string"
+    lines = spark.createDataFrame([("f", 1, "Alpha", "Seba", "Moru", "Ki")], schema)
+    places = tree_ops.batch_places(lines, F.struct("source_file", "line_no"))
+    ext = tree_ops.extend_tree(nodes, places)
+    assert {r.name: r.code for r in ext.filter("is_new").collect()} == {"Seba": "D01S02", "Ki": "D01S01P01V01"}
+    assert tree_ops.extend_tree(ext.drop("is_new"), places).filter("is_new").count() == 0
+
+
+def test_colliding_headers_skip_given_names(spark):
+    catalog = spark.createDataFrame([("f.csv", ["Zed", "zed", "zed_2", "ZED"], [])], "file_name string, columns array<string>, first_row array<string>")
+    named = headers.standardize_catalog_headers(catalog).orderBy("position").collect()
+    assert [r.column_name for r in named] == ["zed", "zed_3", "zed_2", "zed_4"]
+    df = spark.createDataFrame([(1, 2, 3)], "Zed int, `zed ` int, zed_2 int")
+    assert len(set(headers.standardize_dataframe_headers(spark, df, "f.csv", "facility", "health").columns)) == 3
+
+
+def test_abbreviation_codes_are_not_shared(spark):
+    rows = [("f", 1, "A", "B", "B 1"), ("f", 2, "A", "B", "B"), ("f", 3, "A", "B", "B 2")]
+    out = places.abbreviation_codes(spark.createDataFrame(rows, "source_file string, line_no long, district string, subcounty string, parish string")).collect()
+    parts = [r.location_code.split(".") for r in out]
+    held = {("s", p[2]) for p in parts} | {(r.parish, p[3]) for r, p in zip(out, parts)}
+    assert len({code for _, code in held}) == len(held) == 4
+
+
 def test_repair_merges_same_name_siblings(spark):
     tree = spark.createDataFrame(
         [
@@ -126,6 +156,20 @@ def test_similar_names_match_brute_force(spark):
     assert ("alpha health centre", "alpha mission health centre", 0.75) in got
 
 
+def test_similar_names_with_other_limits(spark):
+    lines = spark.createDataFrame([("f", 1, "a b c d e"), ("f", 2, "a b x y z"), ("f", 3, "e q")], "source_file string, line_no long, name string")
+    low = duplicates.similar_names(lines, "name", ratio=0.4).collect()
+    assert {(r.name_1, r.name_2) for r in low} == {("a b c d e", "a b x y z")}
+    single = duplicates.similar_names(lines, "name", min_shared=1, ratio=0.5).collect()
+    assert {(r.name_1, r.name_2) for r in single} == {("a b c d e", "e q")}
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 900L, 900L UNION ALL SELECT 901L, 900L"))
+    found = connected_components(links, "a", "b").groupBy("component").count().collect()
+    assert {(r.component, r["count"]) for r in found} == {(0, 301), (900, 2)}
+
+
 def test_clusters_follow_links(spark):
     pairs = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "name_1 string, name_2 string")
     out = {r.name: (r.cluster, r.size) for r in duplicates.connected_names(pairs).collect()}
