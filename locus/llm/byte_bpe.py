@@ -25,7 +25,7 @@ from locus.llm.frames import map_batches, table, with_columns_from
 #: How texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Parts of texts whose ids a task keeps, and the longest such part.
-KEPT_PARTS, KEPT_LENGTH = 150_000, 40
+KEPT_PARTS, KEPT_LENGTH = 300_000, 40
 #: Texts encoded together.
 TEXTS = 250
 
