@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,12 +67,6 @@ def totals_check(lines: DataFrame, total: str, components: list[str]) -> DataFra
     )
 
 
-def inferred_total_components(columns: list[str], numeric: set[str], total: str) -> list[str]:
-    """Components of a total column inferred from names: numeric columns containing its remainder."""
-    rest = total.lower().replace("total", "").replace("sum", "").strip("_ ")
-    return [c for c in columns if c != total and c in numeric and (rest in c.lower())]
-
-
 def _numeric_columns(df: DataFrame, exclude: tuple[str, ...]) -> list[str]:
     return [
         f.name
@@ -93,23 +87,18 @@ def percentage_columns(
 
     Those whose lower-cased header contains '%', 'percent' or 'rate', plus each
     other numeric column whose first `sample` non-null values in line order are
-    at least 80% within 0-100. One job takes a top-k per column (each task
-    keeps its `sample` first values, which are then merged), so only `sample`
-    values per column reach the driver, never the table.
+    at least 80% within 0-100. One scan ranks the values of all columns; each task
+    keeps its `sample` first values of a column before the shuffle, and only
+    `sample` values per column reach the driver.
     """
     by_name = [c for c in lines.columns if c not in exclude and any(w in c.lower() for w in ("%", "percent", "rate"))]
     candidates = [c for c in _numeric_columns(lines, exclude) if c not in by_name]
     if not candidates:
         return by_name
-    firsts = None
-    for c in candidates:
-        top = (
-            lines.filter(F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")))
-            .select(F.lit(c).alias("column_name"), order.alias("__o"), F.col(c).cast("double").alias("v"))
-            .orderBy("__o")
-            .limit(sample)
-        )
-        firsts = top if firsts is None else firsts.unionByName(top)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in candidates])
+    values_in_order = lines.select(order.alias("__o"), F.explode(cells).alias("c")).select("__o", "c.*").where("v IS NOT NULL AND NOT isnan(v)")
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy("__o"))
+    firsts = values_in_order.withColumn("__rank", rank).where(F.col("__rank") <= sample)
     values: dict[str, list[float]] = {}
     for r in firsts.select("column_name", "v").collect():
         values.setdefault(r["column_name"], []).append(r["v"])
@@ -151,6 +140,20 @@ def percentage_checks(lines: DataFrame, columns: list[str], keys: tuple[str, ...
     return cells.select(*keys, "column_name", status.alias("status"))
 
 
+def with_recommendations(scores: DataFrame) -> DataFrame:
+    """Add what to do about a delivery's low rates, as a list of sentences."""
+    return scores.withColumn(
+        "recommendations",
+        F.array_compact(
+            F.array(
+                F.when(F.col("location_rate") < 80, "Check place names against the master list."),
+                F.when(F.col("coordinate_issue"), "Check missing, malformed or out-of-bounds coordinates."),
+                F.when(F.col("needs_review"), "Review the delivery before use."),
+            )
+        ),
+    )
+
+
 def quality_score(location_checked: DataFrame, coordinates_checked: DataFrame, by: str = "source_file") -> DataFrame:
     """Per delivery: pass rates, their mean as the score, and review flags.
 

@@ -13,7 +13,8 @@ def unique_schools(lines: DataFrame, keys: list[str], order: Column | None = Non
     """One row per distinct raw key, with the first non-null value of every other column.
 
     Lines with a null key column are dropped; keys compare exactly as given.
-    `source_file` and `line_no` are those of the key's first line. The
+    `source_file` and `line_no` are those of the key's first line; with
+    `source_file` among the keys, each file gives schools of its own. The
     aggregation is partial on the map side, so a school with many lines is
     combined before the shuffle.
     """
@@ -24,7 +25,7 @@ def unique_schools(lines: DataFrame, keys: list[str], order: Column | None = Non
     aggs += [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("__ord"))).alias(c) for c in others]
     out = df.groupBy(*keys).agg(*aggs)
     return out.select(
-        *keys,
+        *[k for k in keys if k != "source_file"],
         F.col("__first.f").alias("source_file"),
         F.col("__first.l").alias("line_no"),
         *others,

@@ -17,8 +17,10 @@ from locus.operators import registry, schools
 from locus.operators.location_codes import clean_and_code_places
 from locus.plans import catalog as catalog_jobs
 from locus.plans import enrolment
-from locus.plans.health import clean_facilities
+from locus.plans.health import run_facility_cleaning
 from locus.plans.institutions import clean_counts
+from locus.plans.school_survey import run_school_survey
+from locus.session import reliable_checkpoint
 from locus.sources import area_tree as tree_io
 from locus.sources import writers
 from locus.sources.tables import distinct_lines, read_table
@@ -41,11 +43,13 @@ def latest_file_rows(batch: DataFrame, arrivals: DataFrame, key: str = "facility
 def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Run every routed job over the landed tables and write its outputs under `out_dir`.
 
-    Writes `status/` (one row per catalog file), `health/` (cleaned facilities
-    and the extended tree), `enrolment_<level>/` and `exam_results/` (cleaned
-    facts, one CSV folder per delivery), `institution_counts/`, and
-    `registry/`: the stored registry with the schools of all deliveries
-    upserted, a later file's rows overriding an earlier file's.
+    Writes `status/` (one row per catalog file), `health/` (all outputs of the
+    facility run), `enrolment_<level>/` and `exam_results/` (cleaned facts, one CSV
+    folder per delivery), `institution_counts/`, `schools/` (the stored registry with
+    the schools of all deliveries upserted, a later file's rows overriding an earlier
+    file's) and `school_survey/` (all outputs of the survey run, which merges into
+    `schools/` and extends the facility run's tree). The paths `registry` and
+    `area_tree` name the final versions.
     """
     base = out_dir.rstrip("/")
     cat = read_table(spark, data_dir, "file_catalog")
@@ -59,21 +63,20 @@ def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
     paths: dict[str, str] = {"status": f"{base}/status"}
     writers.write_version(catalog_jobs.batch_file_status(spark, data_dir), paths["status"])
 
-    run = clean_facilities(read_table(spark, data_dir, "health_survey"), nodes)
+    master = read_table(spark, data_dir, "master_names")
     paths["health"] = f"{base}/health"
-    writers.write_csv(run.facilities, f"{paths['health']}/cleaned_csv", quote_all=True)
-    tree_io.write_tree_json(tree_io.nest_tree(run.tree_nodes), f"{paths['health']}/area_tree")
+    health = run_facility_cleaning(spark, read_table(spark, data_dir, "health_survey"), tree, None, master, cat, paths["health"])
 
     batches = []
     for spec in (enrolment.PRIMARY, enrolment.SECONDARY, enrolment.EXAM):
         lines = read_table(spark, data_dir, spec.table)
-        facts = enrolment.clean_facts(lines, nodes, spec)
+        facts = reliable_checkpoint(enrolment.clean_facts(lines, nodes, spec))
         p = f"{base}/{spec.table}"
         paths[spec.table] = p
         writers.write_csv(facts, f"{p}/facts_csv", quote_all=False, partition_by=["source_file"])
         writers.write_version(facts.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows")), f"{p}/rows_per_file")
         raw = enrolment._renamed(distinct_lines(lines), spec)
-        uniq = schools.drop_blank_names(schools.unique_schools(raw, list(spec.school_keys)))
+        uniq = schools.drop_blank_names(schools.unique_schools(raw, ["source_file", *spec.school_keys]))
         typed = uniq.join(types, "source_file", "left")
         kind = F.when(F.col("__type").isin("Primary", "Secondary"), F.col("__type")).otherwise(F.lit(spec.institution_type))
         shaped = schools.school_batch_shape(
@@ -85,9 +88,18 @@ def run_deliveries(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
         batches.append(blank_text_nulls(keyed.select(*enrolment.BATCH_COLUMNS, "source_file")))
     combined = batches[0].unionByName(batches[1]).unionByName(batches[2])
     winners = latest_file_rows(combined, arrivals).drop("source_file")
-    paths["registry"] = f"{base}/registry"
+    paths["schools"] = f"{base}/schools"
     merged = registry.replace_upsert(read_table(spark, data_dir, "facility_registry"), winners).drop("origin")
-    writers.write_version(merged, paths["registry"])
+    writers.write_version(merged, paths["schools"])
+    survey = run_school_survey(
+        spark,
+        read_table(spark, data_dir, "school_survey"),
+        tree_io.read_tree_json(spark, health["area_tree"]),
+        spark.read.parquet(paths["schools"]),
+        master,
+        f"{base}/school_survey",
+    )
+    paths |= {"registry": survey["registry"], "area_tree": survey["area_tree"]}
 
     paths["institution_counts"] = f"{base}/institution_counts"
     counts = clean_counts(read_table(spark, data_dir, "institution_counts"), nodes, cat)

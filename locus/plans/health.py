@@ -99,16 +99,25 @@ def facilities_per_location_code_of(facilities: DataFrame) -> DataFrame:
 
 
 def quality_report(raw_lines: DataFrame, master: DataFrame) -> dict[str, DataFrame]:
-    """Quality checks of one delivery: master list, coordinates, exact and similar duplicates, score."""
+    """Quality checks of deliveries: master list, coordinates, exact and similar duplicates, score.
+
+    Beside the results per line there are counts, the names that the master list
+    lacks, the lines with faulty coordinates, and recommendations.
+    """
     lines = distinct_lines(raw_lines)
     loc = places.validate_against_master(lines, master)
     coords = quality.coordinate_status(lines)
+    names = places.master_check_report(loc)
     return {
+        "master_counts": names["counts"],
+        "missing_names": names["missing_names"],
+        "coordinate_counts": quality.status_counts(coords),
+        "coordinate_issues": coords.where("status != 'valid'"),
         "master_check": loc.select("source_file", "line_no", "valid", "missing_levels"),
         "coordinates": coords.select("source_file", "line_no", "status"),
         "exact_duplicates": duplicates.exact_duplicates(lines, "health_facility_name", list(PLACE_COLUMNS)),
         "similar_names": duplicates.similar_names(lines, "health_facility_name"),
-        "score": quality.quality_score(loc, coords),
+        "score": quality.with_recommendations(quality.quality_score(loc, coords)),
     }
 
 
@@ -141,11 +150,13 @@ def run_facility_cleaning(
     run = clean_facilities(lines, nodes)
     paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("area_tree", "registry", "cleaned_csv", "report", "file_labels")}
     tree_io.write_tree_json(tree_io.nest_tree(run.tree_nodes), paths["area_tree"])
-    batch = run.facilities
+    batch = reliable_checkpoint(run.facilities)
     merged = batch if stored_registry is None else registry.replace_upsert(stored_registry, batch).drop("origin")
     writers.write_version(merged, paths["registry"])
-    writers.write_csv(run.facilities, paths["cleaned_csv"], quote_all=True)
-    for name, df in quality_report(lines, master).items():
+    writers.write_csv(batch, paths["cleaned_csv"], quote_all=True)
+    report = quality_report(lines, master)
+    report["score"] = report["score"].join(labels.withColumnRenamed("file_name", "source_file"), "source_file", "left")
+    for name, df in report.items():
         writers.write_version(df, f"{paths['report']}/{name}")
     writers.write_version(labels, paths["file_labels"])
     return paths

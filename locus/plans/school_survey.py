@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from locus.functions import text
 from locus.functions.values import blank_text_nulls
-from locus.operators import quality, registry
+from locus.operators import places, quality, registry
 from locus.operators.area_tree import batch_places, extend_tree
 from locus.operators.location_codes import assign_location_codes, join_places, place_tuples
 from locus.session import reliable_checkpoint
 from locus.plans.health import tree_names
 from locus.sources import area_tree as tree_io
+from locus.sources import writers
 from locus.sources.tables import read_table
 
 # Survey question headers of the export and their short names.
@@ -101,6 +102,30 @@ def merge_into_registry(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def run_school_survey(
+    spark: SparkSession, survey: DataFrame, tree: DataFrame, stored: DataFrame, master: DataFrame, out_dir: str
+) -> dict[str, str]:
+    """Run the school survey job and write its outputs under `out_dir`.
+
+    Writes `area_tree/` (the tree extended with the survey's places, one JSON document)
+    and `registry/` (the stored registry with the survey merged in), whose codes belong
+    together; `coordinates/` (status of each submission), `coordinate_counts/` and
+    `score/` (rates, score and recommendations). Returns the written paths.
+    """
+    paths = {k: f"{out_dir.rstrip('/')}/{k}" for k in ("area_tree", "registry", "coordinates", "coordinate_counts", "score")}
+    pruned = prune(survey)
+    batch, extended = clean_batch(pruned, tree_io.flatten_tree(tree))
+    tree_io.write_tree_json(tree_io.nest_tree(extended), paths["area_tree"])
+    writers.write_version(merge_into_registry(batch, stored).select(*stored.columns), paths["registry"])
+    lines = pruned.withColumn("source_file", F.lit("school_survey"))
+    coordinates = quality.coordinate_status(lines, "latitude", "longitude")
+    writers.write_version(coordinates.select("record_id", "latitude", "longitude", "status"), paths["coordinates"])
+    writers.write_version(quality.status_counts(coordinates), paths["coordinate_counts"])
+    score = quality.quality_score(places.validate_against_master(lines, master), coordinates)
+    writers.write_version(quality.with_recommendations(score), paths["score"])
+    return paths
+
+
 def prune_school_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school survey export without metadata and photo columns, questions renamed."""
     return prune(read_table(spark, data_dir, "school_survey"))

@@ -93,15 +93,17 @@ def stream_catalog_classification(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def append_new_facts(batch: DataFrame, nodes: DataFrame, sink: str) -> None:
-    """Clean one micro-batch of landed lines and append the lines not yet in the sink."""
+    """Clean one micro-batch of landed lines and append the lines not yet in the sink.
+
+    Only the sink's partitions of files in this batch are read.
+    """
     spark = batch.sparkSession
     facts = clean_facts(batch, nodes, PRIMARY)
-    try:
-        written = spark.read.parquet(sink).select(*LINE_KEY)
-        facts = facts.join(written, list(LINE_KEY), "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
+    folder = spark._jvm.org.apache.hadoop.fs.Path(sink)
+    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
+        written = spark.read.schema(facts.schema).parquet(sink).where(F.col("source_file").isin(files))
+        facts = facts.join(written.select(*LINE_KEY), list(LINE_KEY), "left_anti")
     # Group rows by file and block of lines before the partitioned write, so a
     # task writes whole blocks: few files per delivery, and a large delivery
     # is still spread over many tasks.
@@ -123,10 +125,12 @@ def stream_enrolment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary enrolment facts built by the streaming ingest."""
     base = _run_folder(spark, "enrolment")
     nodes = tree_io.flatten_tree(read_table(spark, data_dir, "area_tree")).cache()
-    q = start_enrolment_facts(_stream(spark, data_dir, "enrolment_primary"), nodes, f"{base}/facts", f"{base}/checkpoint")
+    lines = _stream(spark, data_dir, "enrolment_primary")
+    q = start_enrolment_facts(lines, nodes, f"{base}/facts", f"{base}/checkpoint")
     q.awaitTermination()
     cols = ["source_file", "line_no", "district", "subcounty", "parish", "school_name", "location_code", "facility_id", "total"]
-    return spark.read.parquet(f"{base}/facts").select(*cols)
+    schema = clean_facts(read_table(spark, data_dir, "enrolment_primary"), nodes, PRIMARY).schema
+    return spark.read.schema(schema).parquet(f"{base}/facts").select(*cols)
 
 
 # Registry upserts from survey submissions ----------------------------------
