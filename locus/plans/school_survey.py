@@ -138,6 +138,13 @@ def merge_school_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_into_registry(batch, read_table(spark, data_dir, "facility_registry"))
 
 
+def merge_survey_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry after merging the school survey as delivered: keyed by name and subcounty, not cleaned or coded."""
+    batch = prune(read_table(spark, data_dir, "school_survey"))
+    keyed = batch.withColumn("facility_id", text.facility_id(F.col("school_name"), F.col("subcounty")))
+    return merge_into_registry(keyed, read_table(spark, data_dir, "facility_registry"))
+
+
 def school_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinate status of each school survey submission."""
     pruned = prune(read_table(spark, data_dir, "school_survey"))
