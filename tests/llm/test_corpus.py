@@ -182,6 +182,21 @@ def test_learned_scores(spark):
     assert {r.toxic: r.score for r in toxic}[1] > 2 * {r.toxic: r.score for r in toxic}[0]
 
 
+def test_rare_toxic_words_count(spark, monkeypatch):
+    """Made-up texts: a word that one toxic text has once speaks for toxicity, however few words are sent to every task."""
+    rows = [(f"{a}{b} kitchen{a}", 0) for a in WORDS for b in WORDS[:20]] + [("kitchenware kitchenzork", 1), ("lora lora mipe", 1)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    texts = spark.createDataFrame([(1, "Kitchenzork!"), (1, "kitchenkara kitchenzork kitchenzork unseen"), (None, None), (2, "kitchenkara lora mipe")], "doc_id long, text string")
+    found = []
+    for most in (1_000_000, 60, 0):
+        monkeypatch.setattr(toxicity, "COMMON_WORDS", most)
+        scored = toxicity.language_ratio(texts, toxicity.learn_toxicity(labelled)).collect()
+        found.append(sorted((r.words, r.ratio) for r in scored))
+    assert dict(found[0])[1] > 0
+    for other in found[1:]:
+        assert np.allclose(other, found[0])
+
+
 def test_scores_without_evidence(spark):
     rows = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "123 !", "en")], "doc_id long, text string, lang string")
     empty = rows.limit(0)
