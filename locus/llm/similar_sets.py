@@ -269,7 +269,9 @@ def group_similar(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     alike = 100 * F.least("a", "b") >= percent * F.greatest("a", "b")
     close = pairs.where((F.col("leader") != F.col("name")) & ~F.col("family") & alike & ((F.least("a", "b") <= small) | possible))
     # A family needs only sets that met often enough for a link with the smallest set they could have one with.
-    often = pairs.where((F.col("leader") == F.col("name")) & (F.col("shared") > F.floor(F.col("b") * percent / 100 / SPARE))).select("name")
+    # Small sets may be linked through a single pair of shingles.
+    enough = (F.col("b") <= small) | (F.col("shared") > F.floor(F.col("b") * percent / 100 / SPARE))
+    often = pairs.where((F.col("leader") == F.col("name")) & enough).select("name")
     families = reliable_checkpoint(close.select("leader", "name").unionByName(pairs.where("family").select("leader", "name").join(often, "name").select("leader", "name")))
     sizes = families.groupBy("leader").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("long").alias("blocks"))
     members = families.unionByName(sizes.select("leader", F.col("leader").alias("name"))).join(sizes, "leader")

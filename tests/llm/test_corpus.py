@@ -68,7 +68,8 @@ def test_repeated_passages(spark, docs, texts):
     assert passages.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
-def test_similar_groups(spark, docs, texts):
+def similar_groups(texts: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+    """The number of shingles and the group of each text, from comparing all pairs."""
     sets = {}
     for doc, text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", fold(text))
@@ -80,11 +81,26 @@ def test_similar_groups(spark, docs, texts):
                 both = len(sets[a] & sets[b])
                 if both and 100 * both >= 75 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
+    return {d: (len(sets[d]), group[d]) for d in sets}
+
+
+def test_similar_groups(spark, docs, texts):
     rows = similar_sets.group_similar(docs).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {d: (len(sets[d]), group[d]) for d in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == similar_groups(texts)
     assert similar_sets.group_similar(docs.limit(0)).count() == 0
 
 
+def test_small_sets_that_share_one_pair(spark, monkeypatch):
+    """Made-up copies of a short text with five words of their own each, where sets of up to 40 shingles publish pairs."""
+    monkeypatch.setattr(similar_sets, "largest_small_set", lambda *_: 40)
+    base = " ".join(WORDS[:21])
+    rows = [(0, base)] + [(i, " ".join([base, *(f"own{i}x{k}" for k in range(5))])) for i in range(1, 31)]
+    found = similar_sets.group_similar(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    expected = similar_groups(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
+    assert {group for _, group in expected.values()} == {0}
+
+
 def test_long_inverted_lists_and_blocks(spark, monkeypatch):
     """Many near copies, with lists and blocks so short that they are split."""
     monkeypatch.setattr(similar_sets, "BLOCK", 8)
