@@ -25,6 +25,15 @@ def map_batches(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch |
     return df.mapInArrow(run, schema)
 
 
+def one_of_each(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The columns of `chosen` with their `text`, once for each row, however many copies `texts` has.
+
+    `chosen` has few rows, each with the `code` of a text; columns that both have must agree.
+    """
+    shared = [c for c in chosen.columns if c in texts.columns]
+    return texts.join(F.broadcast(chosen), shared).groupBy(*chosen.columns).agg(F.min("text").alias("text"))
+
+
 def with_columns_from(df: DataFrame, wanted: dict[str, str]) -> DataFrame:
     """`df` with the struct column `row` opened and the columns in `wanted` (new name -> column) put over it.
 

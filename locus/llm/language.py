@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from locus.llm.frames import map_batches, table, with_columns_from
+from locus.llm.frames import map_batches, one_of_each, table, with_columns_from
 from locus.llm.words import text_slices
 
 LONGEST = 3
@@ -58,19 +58,19 @@ def _packed(batch: pa.RecordBatch) -> pa.RecordBatch:
 def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their weights for presence vectors, from `text` and `lang`.
 
-    Learns from about SAMPLE texts of each language, chosen by a hash of the text, so
-    that equal inputs give equal models however they are partitioned.
+    Learns from SAMPLE different texts of each language, or all if it has fewer: the first
+    in the order of their hashes, so that equal inputs give equal models however they are
+    partitioned. Copies of a text count once.
     """
-    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").alias("label"), "text")
-    counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if not counts:
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select(F.col("lang").alias("label"), "text", F.xxhash64("text").alias("code"))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("code"))
+    chosen = labelled.select("label", "code").distinct().withColumn("place", place).where(F.col("place") <= SAMPLE).drop("place")
+    rows = map_batches(one_of_each(labelled, chosen), _packed, "label string, presence binary").collect()
+    if not rows:
         return [], np.zeros((1 << BITS, 0), dtype=np.float32)
-    chance = F.create_map(*(F.lit(x) for label, n in counts.items() for x in (label, SAMPLE / n)))
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    rows = map_batches(labelled.where(part < chance[F.col("label")]), _packed, "label string, presence binary").collect()
+    names = sorted({r["label"] for r in rows})
     rows.sort(key=lambda r: (r["label"], r["presence"]))
     rows = [r for r in rows if any(r["presence"])]
-    names = sorted(counts)
     packed = np.frombuffer(b"".join(r["presence"] for r in rows), dtype=np.uint8).reshape(len(rows), -1)
     labels = np.array([names.index(r["label"]) for r in rows], dtype=np.int64)
 

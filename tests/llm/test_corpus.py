@@ -213,6 +213,15 @@ def test_rare_toxic_words_count(spark, monkeypatch):
         assert np.allclose(other, found[0])
 
 
+def test_languages_with_many_copies(spark, monkeypatch):
+    """Made-up texts: thousands of copies of one text leave room for the others of its language."""
+    monkeypatch.setattr(language, "SAMPLE", 20)
+    rows = [("kara lomi", "a")] * 4000 + [(f"kara {w} lora", "a") for w in WORDS[:5]] + [(f"zyx quv {i} wyz", "b") for i in range(30)]
+    names, weights = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    texts = spark.createDataFrame([(1, "kara lora"), (2, "quv wyz")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.predict_language(texts, (names, weights)).collect()} == {1: "a", 2: "b"}
+
+
 def test_scores_without_evidence(spark):
     rows = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "123 !", "en")], "doc_id long, text string, lang string")
     empty = rows.limit(0)
