@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locus.llm.frames import map_batches, table, with_columns_from
+from locus.llm.frames import map_batches, one_of_each, table, with_columns_from
 from locus.llm.toxicity import fit_logistic
 from locus.llm.words import SPACES, Words, mix, range_codes, split_words, text_slices
 
@@ -110,28 +110,29 @@ def _vote_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _sample_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
     both = [(votes(words), _shapes(words).astype(np.float32)) for words in _parts(batch.column("text"))]
     rows = [("".join("01-"[v] for v in row.tolist()), shape.tobytes()) for cast, shapes in both for row, shape in zip(cast, shapes, strict=True)]
-    return pa.record_batch({"votes": pa.array([r[0] for r in rows], pa.string()), "shapes": pa.array([r[1] for r in rows], pa.binary())})
+    return pa.record_batch({"votes": pa.array([r[0] for r in rows], pa.string()), "shapes": pa.array([r[1] for r in rows], pa.binary()), "copies": batch.column("copies")})
 
 
 def score_quality(docs: DataFrame) -> DataFrame:
     """Add `quality` (0 to 1, higher is better) to the columns of `docs` but its text.
 
-    Votes are counted over all texts. The linear scorer learns from about SAMPLE texts,
-    chosen by a hash of the text. Null and wordless texts score 0. A column `quality` is
-    replaced.
+    Votes are counted over all texts. The linear scorer learns from SAMPLE different texts,
+    or all if there are fewer: the first in the order of their hashes, each weighted by its
+    number of copies. Null and wordless texts score 0. A column `quality` is replaced.
     """
     texts = docs.select("text")
     rows = map_batches(texts, _vote_rows, "votes string").groupBy("votes").count().orderBy("votes").collect()
-    total = sum(r["count"] for r in rows)
     weights = np.zeros((1 << SHAPE_BITS) + 1)
     if rows:
         patterns = np.array([["01-".index(c) if c != "-" else -1 for c in r["votes"]] for r in rows], dtype=np.int64)
         good = dict(zip((r["votes"] for r in rows), estimate_accuracies(patterns, np.array([r["count"] for r in rows], dtype=float)), strict=True))
-        part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(min(1.0, SAMPLE / total) * (1 << 20))
-        sample = map_batches(texts.where(part), _sample_rows, "votes string, shapes binary").collect()
+        coded = texts.where("text IS NOT NULL").withColumn("code", F.xxhash64("text"))
+        chosen = coded.groupBy("code").agg(F.count("*").alias("copies")).orderBy("code").limit(SAMPLE)
+        sample = map_batches(one_of_each(coded, chosen), _sample_rows, "votes string, shapes binary, copies long").collect()
         if sample:
             shapes = np.frombuffer(b"".join(r["shapes"] for r in sample), dtype=np.float32).reshape(len(sample), -1).astype(float)
-            weights = fit_logistic(shapes, np.array([good[r["votes"]] for r in sample]), ridge=0.05)
+            copies = np.array([r["copies"] for r in sample], dtype=float)
+            weights = fit_logistic(shapes, np.array([good[r["votes"]] for r in sample]), ridge=0.05, counts=copies / copies.mean())
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
         scores = []

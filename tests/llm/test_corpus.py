@@ -222,6 +222,25 @@ def test_languages_with_many_copies(spark, monkeypatch):
     assert {r.doc_id: r.lang_pred for r in language.predict_language(texts, (names, weights)).collect()} == {1: "a", 2: "b"}
 
 
+def test_quality_sample_is_bounded(spark, monkeypatch):
+    """Made-up texts: null texts aren't learned from, and copies come as one text with their number."""
+    learned = []
+
+    def fit(features, labels, **options):
+        learned.append((len(features), options.get("counts")))
+        return toxicity.fit_logistic(features, labels, **options)
+
+    monkeypatch.setattr(quality, "fit_logistic", fit)
+    rows = [None] * 300 + ["kara lomi, sto."] * 300 + [f"{a} {b} Xi{a}." for a in WORDS[:15] for b in WORDS[:20]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    for most, expected in ((50, 50), (1000, 301)):
+        monkeypatch.setattr(quality, "SAMPLE", most)
+        assert quality.score_quality(docs).where("quality > 0").count() == 600
+        assert learned[-1][0] == expected
+    counts = learned[-1][1]
+    assert np.isclose(counts.max() / counts.min(), 300)
+
+
 def test_scores_without_evidence(spark):
     rows = spark.createDataFrame([(1, None, "en"), (2, "", None), (3, "123 !", "en")], "doc_id long, text string, lang string")
     empty = rows.limit(0)
