@@ -34,6 +34,9 @@ PART_SUFFIXES = 1 << 21
 #: Bytes of text whose suffixes are counted together before they are sent.
 SLICE_BYTES = 8 << 20
 
+#: Tasks among which the phrases of one language are ranked first.
+SHARES = 64
+
 _NEXT, _LANG = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _NODE = "w1 long, w2 long, w3 long, n long"
 
@@ -224,8 +227,10 @@ def collocations(documents: DataFrame, least: int = 10, covered_percent: int = 5
     for i in (2, 3):
         named = named.join(known.select(F.col("code").alias(f"w{i}"), F.col("word").alias(f"word{i}")), f"w{i}", "left")
     named = named.withColumn("phrase", F.concat_ws(" ", "word1", "word2", "word3"))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    ranked = named.withColumn("share", F.pmod(F.hash("phrase"), F.lit(SHARES)))
+    for keys in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     totals = words.where("word IS NULL").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
