@@ -128,10 +128,14 @@ def _list_stretches(texts: DataFrame, length: int, gram: int, with_text: bool) -
 
 
 def _repeats(length: int, shard_bytes: int):
-    """A function that finds the repeated windows of stretches, from rows that come gram by gram."""
+    """A function that finds the repeated windows of stretches, from rows that come gram by gram.
+
+    Equal windows stand together in the suffix array. They repeat if there are two of them, or if
+    one stands for several copies of its stretch.
+    """
 
     def shard(held: list[tuple]) -> pa.RecordBatch:
-        texts = [text for _, _, text, copies in held for _ in range(min(copies, 2))]
+        texts = [text for _, _, text, _ in held]
         sizes = np.array([len(t) + 1 for t in texts])
         data = np.frombuffer(bytes([_SEPARATOR]).join(texts), np.uint8)
         begin = np.cumsum(sizes) - sizes
@@ -140,14 +144,13 @@ def _repeats(length: int, shard_bytes: int):
         found = np.flatnonzero((same >= length) & (left >= length))
         repeated = np.zeros(len(data) + 1, dtype=bool)
         repeated[found] = repeated[previous[found]] = True
+        copied = np.repeat([copies > 1 for *_, copies in held], sizes)[: len(data)]
+        repeated[:-1] |= copied & (left >= length)
         edges = np.flatnonzero(repeated[1:] != repeated[:-1]) + 1
         if repeated[0]:
             edges = np.append(0, edges)
-        spans, at = [], np.searchsorted(edges, np.append(begin, len(data) + 1))
-        text = 0
-        for _, _, _, copies in held:
-            spans.append((edges[at[text] : at[text + 1]] - begin[text]).tolist())
-            text += min(copies, 2)
+        at = np.searchsorted(edges, np.append(begin, len(data) + 1))
+        spans = [(edges[at[i] : at[i + 1]] - begin[i]).tolist() for i in range(len(held))]
         return pa.RecordBatch.from_pydict(
             {"gram": [g for g, *_ in held], "code": [c for _, c, *_ in held], "spans": spans},
             pa.schema([("gram", pa.int64()), ("code", pa.int64()), ("spans", pa.list_(pa.int64()))]),
@@ -161,7 +164,7 @@ def _repeats(length: int, shard_bytes: int):
                     yield shard(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[2]) * min(row[3], 2)
+                size += len(row[2])
         if held:
             yield shard(held)
 
@@ -171,7 +174,7 @@ def _repeats(length: int, shard_bytes: int):
 def _candidates(stretches: DataFrame, length: int, extra: list) -> DataFrame:
     """Different stretches whose gram occurs more than once, and how many bytes are filed under it."""
     different = stretches.groupBy("gram", "code").agg(F.sum("copies").alias("copies"), F.max("twice").alias("twice"), F.max("windows").alias("windows"), *extra)
-    filed = F.sum((F.col("windows") + length) * F.least("copies", F.lit(2)))
+    filed = F.sum(F.col("windows") + length)
     per_gram = different.groupBy("gram").agg(F.sum("copies").alias("uses"), F.max("twice").alias("any_twice"), filed.alias("filed"))
     return different.join(per_gram.where("uses > 1 OR any_twice").select("gram", "filed"), "gram")
 

@@ -82,28 +82,22 @@ def _induce(s: np.ndarray, small: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _double(s: np.ndarray) -> np.ndarray:
     """All suffixes in order, by comparing prefixes of 1, 2, 4, ... letters; suffixes that are alone are left out."""
-    rank = s.astype(np.int64) + 1
-    order = np.argsort(rank, kind="stable")
-    length = 0
-    while True:
-        if length:
-            beyond = open_ + length
-            second = np.where(beyond < len(s), rank[np.minimum(beyond, len(s) - 1)], 0)
-            inner = np.lexsort((second, rank[open_]))
-            open_, second = open_[inner], second[inner]
-            order[slots] = open_
-            new = np.append(True, (rank[open_[1:]] != rank[open_[:-1]]) | (second[1:] != second[:-1]))
-        else:
-            slots, open_ = np.arange(len(s)), order
-            new = np.append(True, rank[open_[1:]] != rank[open_[:-1]])
-        heads = np.flatnonzero(new)
-        counts = np.diff(np.append(heads, len(open_)))
-        rank[open_] = np.repeat(slots[heads], counts) + 1
+    rank = np.append(s.astype(np.int64) + 1, 0)
+    order = np.empty(len(s), dtype=np.int64)
+    slots = left = np.arange(len(s))
+    key, length = rank[:-1], 1
+    while len(left):
+        inner = np.argsort(key)
+        left, key = left[inner], key[inner]
+        order[slots] = left
+        heads = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        counts = np.diff(np.append(heads, len(left)))
+        rank[left] = np.repeat(slots[heads], counts) + 1
         again = np.repeat(counts > 1, counts)
-        slots, open_ = slots[again], open_[again]
-        if not len(slots):
-            return order
-        length = max(1, 2 * length)
+        slots, left = slots[again], left[again]
+        key = (rank[left] << 32) | rank[np.minimum(left + length, len(s))]
+        length *= 2
+    return order
 
 
 def suffix_array(s: np.ndarray) -> np.ndarray:
@@ -139,7 +133,7 @@ def suffix_array(s: np.ndarray) -> np.ndarray:
 
 
 def common_prefixes(s: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix by place in the text: the suffix before it in `order` (-1: none), and how far both agree.
+    """For each suffix of the bytes `s`, by place: the suffix before it in `order` (-1: none), and how far both agree.
 
     If the letters before both suffixes agree, the length is one less than at the place before;
     only the others are compared, eight letters at a time.
@@ -150,26 +144,15 @@ def common_prefixes(s: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.nd
     follows = np.zeros(n, dtype=bool)
     follows[1:] = (previous[1:] > 0) & (s[:-1] == s[previous[1:] - 1]) & (previous[1:] >= 0)
     own = np.flatnonzero(~follows & (previous >= 0))
-    padded = np.zeros(n + 8, dtype=np.uint64)
-    padded[:n] = s.astype(np.uint64) + np.uint64(1)
-    eight = np.zeros(n + 1, dtype=np.uint64)
+    padded = np.append(s, np.zeros(8, np.uint8))
+    eight = np.ndarray(n + 1, dtype=np.uint64, buffer=padded, strides=(1,))
     length = np.zeros(n, dtype=np.int64)
-    if n and s.max() < 255:
-        for i in range(8):
-            eight[:n] |= padded[i : i + n] << np.uint64(8 * i)
-        open_ = own
-        while len(open_):
-            a, b = open_ + length[open_], previous[open_] + length[open_]
-            equal = (eight[np.minimum(a, n)] == eight[np.minimum(b, n)]) & (np.maximum(a, b) + 8 <= n)
-            open_ = open_[equal]
-            length[open_] += 8
-    open_ = own
-    while len(open_):
-        a, b = open_ + length[open_], previous[open_] + length[open_]
-        open_ = open_[padded[np.minimum(a, n)] == padded[np.minimum(b, n)]]
-        a, b = open_ + length[open_], previous[open_] + length[open_]
-        open_ = open_[np.maximum(a, b) < n]
-        length[open_] += 1
+    for step, letters in ((8, eight), (1, padded)):
+        left = own
+        while len(left):
+            a, b = left + length[left], previous[left] + length[left]
+            left = left[(np.maximum(a, b) + step <= n) & (letters[np.minimum(a, n)] == letters[np.minimum(b, n)])]
+            length[left] += step
     start = np.where(follows, 0, np.arange(n))
     start = np.maximum.accumulate(start)
     return previous, length[start] - (np.arange(n) - start)
