@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locus.llm.frames import table
@@ -171,25 +171,36 @@ def _repeats(length: int, shard_bytes: int):
     return run
 
 
-def _candidates(stretches: DataFrame, length: int, extra: list) -> DataFrame:
-    """Different stretches whose gram occurs more than once, and how many bytes are filed under it."""
-    different = stretches.groupBy("gram", "code").agg(F.sum("copies").alias("copies"), F.max("twice").alias("twice"), F.max("windows").alias("windows"), *extra)
-    filed = F.sum(F.col("windows") + length)
+def _candidates(stretches: DataFrame, length: int, one: Column) -> DataFrame:
+    """Different stretches whose gram occurs more than once, `one` of each, and how many bytes are filed under the gram.
+
+    Both sides of the join use all columns of `different`, so that it is computed and shuffled once.
+    """
+    different = stretches.groupBy("gram", "code").agg(F.sum("copies").alias("copies"), F.max("twice").alias("twice"), one.alias("one"))
+    filed = F.sum(F.col("one.windows") + length)
     per_gram = different.groupBy("gram").agg(F.sum("copies").alias("uses"), F.max("twice").alias("any_twice"), filed.alias("filed"))
     return different.join(per_gram.where("uses > 1 OR any_twice").select("gram", "filed"), "gram")
 
 
-def _repeated_spans(candidates: DataFrame, length: int, gram: int, shard_bytes: int) -> DataFrame:
-    """gram, code and spans: the bounds of runs of repeated windows, counted from the stretch's first."""
+def _has_crowds(candidates: DataFrame, shard_bytes: int) -> bool:
+    return not candidates.where(F.col("filed") > shard_bytes).isEmpty()
+
+
+def _repeated_spans(candidates: DataFrame, crowds: bool, length: int, gram: int, shard_bytes: int) -> DataFrame:
+    """gram, code and spans: the bounds of runs of repeated windows, counted from the stretch's first.
+
+    `crowds` tells whether some gram has more stretches than a shard may hold.
+    """
     fits = (F.col("filed") <= shard_bytes) if gram < length else F.lit(True)
     by_gram = candidates.where(fits).select("gram", "code", "text", "copies").repartition("gram").sortWithinPartitions("gram")
     found = by_gram.mapInArrow(_repeats(length, shard_bytes), "gram long, code long, spans array<long>")
-    crowded = candidates.where(~fits).select(F.struct("gram", "code").alias("parent"), "text", "copies")
-    if gram == length or crowded.isEmpty():
+    if gram == length or not crowds:
         return found
+    crowded = candidates.where(~fits).select(F.struct("gram", "code").alias("parent"), "text", "copies")
     longer = (gram + length + 1) // 2
     inner = reliable_checkpoint(_list_stretches(crowded, length, longer, with_text=True))
-    spans = _repeated_spans(reliable_checkpoint(_candidates(inner, length, [F.first("text").alias("text")])), length, longer, shard_bytes)
+    different = reliable_checkpoint(_candidates(inner, length, F.min(F.struct("windows", "text"))).withColumn("text", F.col("one.text")))
+    spans = _repeated_spans(different, _has_crowds(different, shard_bytes), length, longer, shard_bytes)
     moved = inner.select("parent", "gram", "code", "at").join(spans, ["gram", "code"]).select("parent", F.transform("spans", lambda s: s + F.col("at")).alias("spans"))
     return found.unionByName(moved.groupBy("parent").agg(F.flatten(F.collect_list("spans")).alias("spans")).select("parent.*", "spans"))
 
@@ -231,14 +242,14 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 400, shard_bytes:
     Returns doc_id, kept (binary, since a cut can fall inside a character), n_bytes, n_removed and
     n_spans (runs of removed bytes). An empty table gives no rows.
     """
-    texts = documents.select("doc_id", F.xxhash64("text").alias("version"), "text")
+    texts = documents.select("doc_id", F.hash("text").alias("version"), "text")
     gram = max(1, length // 4)
     stretches = _list_stretches(texts, length, gram, with_text=False)
-    one = F.min(F.struct("doc_id", "version", "at", "windows")).alias("one")
-    candidates = reliable_checkpoint(_candidates(stretches.withColumn("copies", F.lit(1)), length, [one]))
+    candidates = reliable_checkpoint(_candidates(stretches.withColumn("copies", F.lit(1)), length, F.min(F.struct("doc_id", "version", "at", "windows"))))
     wanted = candidates.groupBy("one.doc_id", "one.version").agg(F.collect_list(F.struct("gram", "code", "copies", "filed", "one.at", "one.windows")).alias("wanted"))
-    shown = texts.join(wanted, ["doc_id", "version"]).select("text", "wanted").mapInArrow(_show(length), "gram long, code long, copies long, filed long, text binary")
-    spans = _repeated_spans(shown, length, gram, shard_bytes).where(F.size("spans") > 0)
+    # The same join as the last one, on the same side, so that texts are shuffled once.
+    shown = texts.join(wanted, ["doc_id", "version"], "left").select("text", "wanted").mapInArrow(_show(length), "gram long, code long, copies long, filed long, text binary")
+    spans = _repeated_spans(shown, _has_crowds(candidates, shard_bytes), length, gram, shard_bytes).where(F.size("spans") > 0)
     placed = stretches.select("doc_id", "version", "gram", "code", "at").join(spans, ["gram", "code"])
     pairs = F.transform(F.sequence(F.lit(0), F.size("spans") - 2, F.lit(2)), lambda i: F.array(F.get("spans", i) + F.col("at"), F.get("spans", i + 1) + F.col("at")))
     by_text = placed.select("doc_id", "version", pairs.alias("spans")).groupBy("doc_id", "version").agg(F.flatten(F.collect_list("spans")).alias("spans"))
@@ -251,6 +262,7 @@ def _show(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch["wanted"].is_valid())
             for text, wanted in zip(batch["text"], batch["wanted"], strict=True):
                 text, wanted = text.as_py().encode(), wanted.as_py()
                 parts = [text[w["at"] : w["at"] + w["windows"] + length - 1] for w in wanted]
