@@ -17,9 +17,17 @@ LEVELS = ("district", "subcounty", "parish", "village")
 LEVEL_LETTERS = {"district": "D", "subcounty": "S", "parish": "P", "village": "V"}
 LEVEL_ID_PREFIX = {"district": "d-", "subcounty": "s-", "parish": "p-", "village": "v-"}
 
+LEVEL_PLURALS = {"district": "districts", "subcounty": "subcounties", "parish": "parishes", "village": "villages"}
+
 # Text values that mean "no value" in delivered files.
 MISSING_TOKENS = ("nan", "NaN", "Nan", "None")
 
+# Fields of delivered CSV files that mean "no value", besides empty ones.
+CSV_MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
+
 # The valid coordinate box of the country (degrees, bounds inclusive).
 LAT_MIN, LAT_MAX = -1.5, 4.0
 LON_MIN, LON_MAX = 29.5, 35.0

@@ -219,3 +219,46 @@ def abbreviation_codes(lines: DataFrame, order: Column | None = None) -> DataFra
     return out.withColumn("location_code", F.concat_ws(".", F.lit(config.COUNTRY), *parts)).drop(
         "__ord", *[f"__n_{lv}" for lv in present], *[f"__a_{lv}" for lv in present]
     )
+
+
+def check_deliveries(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """The places of each delivery against the master list: a row per dataset and source_file.
+
+    `lines` has a row per line: dataset, source_file and the four levels (null where a table has
+    no such column). Returns valid_records, invalid_records, missing_districts, missing_subcounties,
+    missing_parishes, missing_villages (different trimmed names, sorted by code point) and
+    recommendations. Names are looked up once per different place of a file, not per line.
+    """
+    places = lines.groupBy("dataset", "source_file", *_LEVELS).agg(F.count(F.lit(1)).alias("__lines"))
+    checked = validate_against_master(places, master)
+    missing = {lv: F.when(F.array_contains("missing_levels", lv), text.strip_ws(F.col(lv))) for lv in _LEVELS}
+    report = checked.groupBy("dataset", "source_file").agg(
+        F.sum(F.when(F.col("valid"), F.col("__lines")).otherwise(0)).alias("valid_records"),
+        F.sum(F.when(F.col("valid"), 0).otherwise(F.col("__lines"))).alias("invalid_records"),
+        *[F.array_sort(F.collect_set(missing[lv])).alias(f"missing_{plural}") for lv, plural in config.LEVEL_PLURALS.items()],
+    )
+    advice = F.array(F.lit("Review missing locations and update master locations file"), F.lit("Consider standardizing location name variations"))
+    return report.withColumn("recommendations", F.when(F.col("invalid_records") > 0, advice).otherwise(F.array().cast("array<string>")))
+
+
+def place_reference(records: DataFrame) -> DataFrame:
+    """One row per place that any dataset names, under its unified code.
+
+    `records` has a row per record: dataset and the four levels as delivered. Names are cleaned and
+    stripped of qualifiers; records without a district name no place. Returns unified_code, the four
+    names (null where missing; of several spellings the first in byte order), records and datasets.
+    """
+    tuples = records.groupBy("dataset", *_LEVELS).agg(F.count(F.lit(1)).alias("records"))
+    names = {lv: _trimmed_present(text.strip_qualifier(lv, text.clean_place_name(lv))) for lv in _LEVELS}
+    named = tuples.select("dataset", "records", *[c.alias(lv) for lv, c in names.items()]).where("district IS NOT NULL")
+    coded = named.withColumn("unified_code", F.concat_ws(".", F.lit(config.COUNTRY), *[F.coalesce(text.slug(F.col(lv), "_"), F.lit("unknown")) for lv in _LEVELS]))
+    merged = coded.groupBy("unified_code").agg(
+        F.min(F.struct(*_LEVELS)).alias("__n"), F.sum("records").alias("records"), F.array_sort(F.collect_set("dataset")).alias("datasets")
+    )
+    return merged.select("unified_code", "__n.*", "records", "datasets")
+
+
+def reference_names(reference: DataFrame) -> DataFrame:
+    """The different names of each level in a place reference: (level, name)."""
+    cells = F.array(*[F.struct(F.lit(lv).alias("level"), F.col(lv).alias("name")) for lv in _LEVELS])
+    return reference.select(F.explode(cells).alias("p")).select("p.*").where("name IS NOT NULL").distinct()

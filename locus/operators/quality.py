@@ -10,6 +10,10 @@ from locus import config
 from locus.functions.values import read_decimal, reads_as_decimal
 
 
+#: What the header of a percentage column contains.
+PERCENTAGE_WORDS = ("%", "percent", "rate")
+
+
 def last_role_column(columns: list[str], words: tuple[str, ...]) -> str | None:
     """The last column whose lower-cased header contains one of `words`."""
     hits = [c for c in columns if any(w in c.lower() for w in words)]
@@ -91,7 +95,7 @@ def percentage_columns(
     keeps its `sample` first values of a column before the shuffle, and only
     `sample` values per column reach the driver.
     """
-    by_name = [c for c in lines.columns if c not in exclude and any(w in c.lower() for w in ("%", "percent", "rate"))]
+    by_name = [c for c in lines.columns if c not in exclude and any(w in c.lower() for w in PERCENTAGE_WORDS)]
     candidates = [c for c in _numeric_columns(lines, exclude) if c not in by_name]
     if not candidates:
         return by_name
@@ -189,3 +193,75 @@ def quality_score(location_checked: DataFrame, coordinates_checked: DataFrame, b
         (score < 80).alias("needs_review"),
         (F.coalesce(F.col("__bad"), F.lit(0)) > 0).alias("coordinate_issue"),
     )
+
+
+def percentage_cells(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """A row for each value that may be a percentage: the keys, column_name, value (text) and named.
+
+    Those are the values of numeric columns, and of columns whose header says so (`named`). Null and
+    NaN are no values.
+    """
+    numeric = _numeric_columns(lines, keys)
+    cells = []
+    for c in lines.columns:
+        named = any(w in c.lower() for w in PERCENTAGE_WORDS)
+        if c not in keys and (named or c in numeric):
+            value = F.when(~F.isnan(c), F.col(c)) if dict(lines.dtypes)[c] in ("double", "float") else F.col(c)
+            cells.append(F.struct(F.lit(c).alias("column_name"), value.cast("string").alias("value"), F.lit(named).alias("named")))
+    return lines.select(*keys, F.explode(F.array(*cells)).alias("c")).select(*keys, "c.*").where("value IS NOT NULL")
+
+
+def percentages_by_file(cells: DataFrame, by: tuple[str, ...] = ("source_file",), sample: int = 10, share: float = 0.8) -> DataFrame:
+    """The columns of each file that hold percentages, with checked and valid values: `by`, column_name, checked, valid.
+
+    A column counts if its header says so, or if `share` of its first `sample` values in the file lie
+    within 0-100. Each task keeps the first values of a column before the shuffle, so files of any
+    size, with any columns, take one job.
+    """
+    keys = [*by, "column_name"]
+    number = read_decimal("value")
+    within = F.coalesce(number.between(0, 100), F.lit(False))
+    counts = cells.groupBy(*keys, "named").agg(F.count(F.lit(1)).alias("checked"), F.count_if(within).alias("valid"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("line_no"))
+    firsts = cells.where("NOT named").withColumn("rank", rank).where(F.col("rank") <= sample)
+    alike = firsts.groupBy(*keys).agg((F.count_if(within) >= share * F.count(F.lit(1))).alias("alike"))
+    return counts.join(alike, keys, "left").where("named OR alike").select(*keys, "checked", "valid")
+
+
+def delivery_quality(totals: DataFrame, coordinates: DataFrame, percentages: DataFrame) -> DataFrame:
+    """Score and advice for each delivery, facility-level or aggregated.
+
+    `totals` has a row for each dataset and source_file: data_type, thematic_area, total_records and
+    valid_records (against the master list). `coordinates` counts lines by status for them, and
+    `percentages` checked and valid values. Coordinates apply to facility data that has them,
+    percentages to aggregated data. A rate with nothing to check is null; the score is their mean.
+    """
+    keys = ["dataset", "source_file"]
+    placed = coordinates.groupBy(*keys).agg(
+        F.sum(F.when(F.col("status") != "missing", F.col("lines")).otherwise(0)).alias("given"),
+        F.sum(F.when(F.col("status") == "valid", F.col("lines")).otherwise(0)).alias("good"),
+        F.sum(F.when(F.col("status") == "missing", F.col("lines")).otherwise(0)).alias("absent"),
+    )
+    bounded = percentages.groupBy(*keys).agg(F.sum("checked").alias("checked"), F.sum("valid").alias("within"))
+    all_ = totals.join(placed, keys, "left").join(bounded, keys, "left")
+    facility, aggregated = F.col("data_type") == "facility", F.col("data_type") == "aggregated"
+
+    def percent(part: str, whole: str) -> Column:
+        return F.when(F.col(whole) > 0, F.col(part) * 100.0 / F.col(whole))
+
+    rates = {
+        "location_rate": percent("valid_records", "total_records"),
+        "coordinate_rate": F.when(facility, percent("good", "given")),
+        "percentage_rate": F.when(aggregated, percent("within", "checked")),
+    }
+    scored = all_.withColumns(rates)
+    known = F.array_compact(F.array(*rates))
+    scored = scored.withColumn("score", F.aggregate(known, F.lit(0.0), lambda a, b: a + b) / F.nullif(F.size(known), F.lit(0)))
+    advice = F.array_compact(
+        F.array(
+            F.when(F.col("score") < 80, "Data quality is below recommended threshold (80%)"),
+            F.when(facility & (F.col("absent") > 0), "Some facilities are missing coordinate data"),
+            F.when(facility & (F.col("given") > F.col("good")), "Some facilities have invalid coordinates"),
+        )
+    )
+    return scored.select(*keys, "data_type", "thematic_area", "total_records", *rates, "score", advice.alias("recommendations"))

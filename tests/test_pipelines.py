@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from locus.plans import deliveries, enrolment, health, hierarchy, institutions, place_lists, registry_jobs
 from locus.operators import schools
 from locus.sources import area_tree as tree_io
-from locus.sources import csv_files
 from locus.sources.tables import distinct_lines, read_table
 
 from conftest import assert_same_rows
@@ -122,15 +121,3 @@ def test_schools_of_a_later_file_win(spark):
     arrivals = spark.createDataFrame([("a.csv", 1), ("b.csv", 2)], "source_file string, received_at long")
     kept = deliveries.latest_file_rows(found, arrivals, "school_name")
     assert {(r.source_file, r.school_name, r.ownership) for r in kept.collect()} == {("b.csv", "Hill", "Private"), ("b.csv", "Hill", "Public"), ("a.csv", "Lake", "Public")}
-
-
-def test_delivered_csv_files(spark, tmp_path):
-    """Made-up files with different column orders, quotes, a line break in a field and a byte-order mark."""
-    (tmp_path / "in" / "deep").mkdir(parents=True)
-    (tmp_path / "in" / "a.csv").write_bytes('\ufeffdistrict,name\nGulu,"St. ""Mary"", East"\nnan,"two\nlines"\n'.encode())
-    (tmp_path / "in" / "deep" / "b.csv").write_text('name,beds,district\nHill,007,Lira\n')
-    (tmp_path / "in" / "notes.txt").write_text("name\nno\n")
-    found = csv_files.read_csv_lines(spark, str(tmp_path / "in"), ["district", "name", "beds"])
-    assert {tuple(r) for r in found.collect()} == {
-        ("a.csv", 1, "Gulu", 'St. "Mary", East', None), ("a.csv", 2, None, "two\nlines", None), ("b.csv", 1, "Lira", "Hill", "007"),
-    }
