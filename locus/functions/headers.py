@@ -44,41 +44,46 @@ def _drop_suffix(suf: str):
     return lambda x: F.when(x.endswith(suf), F.substring(x, F.lit(1), F.char_length(x) - F.lit(len(suf)))).otherwise(x)
 
 
-def _glob_to_like(pattern: str) -> str:
-    out = []
-    for ch in pattern:
-        if ch == "*":
-            out.append("%")
-        elif ch == "?":
-            out.append("_")
-        elif ch in "%_\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
+#: Tiers of rename rules, in the order in which they apply.
+TIERS = ("global", "file", "data_type", "theme")
 
 
-def _map_lit(m: dict[str, str]) -> Column:
-    return F.create_map(*[x for k, v in m.items() for x in (F.lit(k), F.lit(v))])
+def default_rules(spark: SparkSession) -> DataFrame:
+    """The built-in rename rules: rule_no, tier, scope, header and column_name."""
+    maps = [("global", "", config.GLOBAL_HEADER_MAP)]
+    maps += [("file", pattern.strip("*"), m) for pattern, m in config.FILE_PATTERN_HEADER_MAPS.items()]
+    maps += [("data_type", scope, m) for scope, m in config.DATA_TYPE_HEADER_MAPS.items()]
+    maps += [("theme", scope, m) for scope, m in config.THEME_HEADER_MAPS.items()]
+    rows = [(tier, scope, header, name) for tier, scope, m in maps for header, name in m.items()]
+    return spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "rule_no long, tier string, scope string, header string, column_name string")
 
 
-def standard_name(header: Column, file_name: Column, data_type: Column, theme: Column) -> Column:
-    """Standard name of one header: global map, file-pattern maps, data-type map, theme map, fallback.
+def with_standard_names(cells: DataFrame, rules: DataFrame, output: str) -> DataFrame:
+    """Add `output`, the standard name of each header: that of the first rule that fits, else the fallback.
 
-    Every tier is tried in that order and the first exact match wins.
+    `cells` has file_name, header, data_type and thematic_area. Rules match a header exactly. They apply
+    tier by tier, and by rule_no within a tier: to every file, to files whose name contains the scope, to
+    a data type, to a theme. The rules of one header travel as one list, so cells are never multiplied.
     """
-    tiers = [F.element_at(_map_lit(config.GLOBAL_HEADER_MAP), header)]
-    for pattern, mapping in config.FILE_PATTERN_HEADER_MAPS.items():
-        tiers.append(F.when(file_name.like(_glob_to_like(pattern)), F.element_at(_map_lit(mapping), header)))
-    for dt, mapping in config.DATA_TYPE_HEADER_MAPS.items():
-        tiers.append(F.when(data_type == dt, F.element_at(_map_lit(mapping), header)))
-    for th, mapping in config.THEME_HEADER_MAPS.items():
-        tiers.append(F.when(theme == th, F.element_at(_map_lit(mapping), header)))
-    return F.coalesce(*tiers, fallback_column_name(header))
+    tier = F.array_position(F.array(*(F.lit(t) for t in TIERS)), F.col("tier"))
+    listed = rules.where(F.col("tier").isin(*TIERS)).groupBy("header").agg(
+        F.array_sort(F.collect_list(F.struct(tier.alias("order"), "rule_no", "tier", "scope", "column_name"))).alias("__rules")
+    )
+
+    def fits(r: Column) -> Column:
+        return (
+            (r.tier == "global")
+            | ((r.tier == "file") & F.contains("file_name", r.scope))
+            | ((r.tier == "data_type") & (r.scope == F.col("data_type")))
+            | ((r.tier == "theme") & (r.scope == F.col("thematic_area")))
+        )
 
+    named = cells.join(listed, "header", "left")
+    return named.withColumn(output, F.coalesce(F.get(F.filter("__rules", fits), 0)["column_name"], fallback_column_name(F.col("header")))).drop("__rules")
 
-def standardize_catalog_headers(catalog: DataFrame) -> DataFrame:
-    """One row per file and header position with its standard name.
+
+def standardize_catalog_headers(catalog: DataFrame, rules: DataFrame | None = None) -> DataFrame:
+    """One row per file and header position with its standard name, by `rules` (default_rules if None).
 
     Names that collide within a file get '_2', '_3', ... in header order; a
     number that would give another header's name is skipped.
@@ -92,12 +97,8 @@ def standardize_catalog_headers(catalog: DataFrame) -> DataFrame:
         F.col("__theme.thematic_area").alias("thematic_area"),
         F.posexplode("columns").alias("__pos", "header"),
     )
-    named = cells.select(
-        "file_name",
-        (F.col("__pos") + 1).cast("bigint").alias("position"),
-        "header",
-        standard_name(F.col("header"), F.col("file_name"), F.col("data_type"), F.col("thematic_area")).alias("__name"),
-    )
+    named = with_standard_names(cells, rules if rules is not None else default_rules(catalog.sparkSession), "__name")
+    named = named.select("file_name", (F.col("__pos") + 1).cast("bigint").alias("position"), "header", "__name")
     rn = F.row_number().over(Window.partitionBy("file_name", "__name").orderBy("position"))
     names = F.collect_set("__name").over(Window.partitionBy("file_name"))
     named = named.withColumns({"__rn": rn, "__names": names})
@@ -126,15 +127,8 @@ def standardize_dataframe_headers(
          T.StructField("first_row", T.ArrayType(T.StringType()))]
     )
     one = spark.createDataFrame([(file_name, list(df.columns), [])], schema)
-    names = (
-        one.select("file_name", F.posexplode("columns").alias("__pos", "header"))
-        .select(
-            "__pos",
-            standard_name(F.col("header"), F.col("file_name"), F.lit(data_type), F.lit(theme)).alias("n"),
-        )
-        .orderBy("__pos")
-        .collect()
-    )
+    cells = one.select("file_name", F.posexplode("columns").alias("__pos", "header"), F.lit(data_type).alias("data_type"), F.lit(theme).alias("thematic_area"))
+    names = with_standard_names(cells, default_rules(spark), "n").orderBy("__pos").select("n").collect()
     given = {r["n"] for r in names}
     out: list[str] = []
     for r in names:

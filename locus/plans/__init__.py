@@ -55,6 +55,7 @@ REFERENCE_SQL = {
     "derive_school_batch": "primary_school_batch",
     "process_secondary_enrolment": "secondary_enrolment_facts",
     "process_exam_results": "exam_result_lines",
+    "master_check_report": "master_check_by_delivery",
 }
 
 

@@ -106,6 +106,26 @@ def test_colliding_headers_skip_given_names(spark):
     assert len(set(headers.standardize_dataframe_headers(spark, df, "f.csv", "facility", "health").columns)) == 3
 
 
+def test_header_rules_by_tier(spark):
+    """Made-up rules: one header has a rule in every tier, and each file lacks one more of them."""
+    rules = [
+        (50, "theme", "water", "H", "by_theme"), (40, "data_type", "aggregated", "H", "by_type"), (31, "file", "census", "H", "later"),
+        (30, "file", "census", "H", "by_file"), (20, "global", "", "G", "for_all"), (60, "theme", "water", "G", "never"), (70, "file", "water", "K", "for_all"),
+    ]
+    files = [
+        ("census_total_water.csv", ["H", "G", "K"], ["1%"]), ("total_water.csv", ["H", "h"], ["1%"]),
+        ("water_points.csv", ["H", "Facility", "lat"], [""]), ("roads.csv", ["H"], [""]),
+    ]
+    catalog = spark.createDataFrame(files, "file_name string, columns array<string>, first_row array<string>")
+    table = spark.createDataFrame(rules, "rule_no long, tier string, scope string, header string, column_name string")
+    named: dict[str, list[str]] = {}
+    for r in headers.standardize_catalog_headers(catalog, table).orderBy("file_name", "position").collect():
+        named.setdefault(r.file_name, []).append(r.column_name)
+    assert named["census_total_water.csv"] == ["by_file", "for_all", "for_all_2"]
+    assert named["total_water.csv"] == ["by_type", "h"]
+    assert (named["water_points.csv"][0], named["roads.csv"]) == ("by_theme", ["h"])
+
+
 def test_abbreviation_codes_are_not_shared(spark):
     rows = [("f", 1, "A", "B", "B 1"), ("f", 2, "A", "B", "B"), ("f", 3, "A", "B", "B 2")]
     out = places.abbreviation_codes(spark.createDataFrame(rows, "source_file string, line_no long, district string, subcounty string, parish string")).collect()
