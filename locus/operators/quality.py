@@ -80,6 +80,34 @@ def _numeric_columns(df: DataFrame, exclude: tuple[str, ...]) -> list[str]:
     ]
 
 
+def totals_in(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> dict[str, list[str]]:
+    """The columns that hold totals, and the components of each, as their headers tell.
+
+    A total is a numeric column named with 'total' or 'sum'; its components are the other numeric
+    columns whose names contain the rest of its name. A column just named 'total' has all of them.
+    """
+    numeric = {c: c.lower() for c in _numeric_columns(lines, keys)}
+    found = {}
+    for c, name in numeric.items():
+        word = next((w for w in ("total", "sum") if w in name), None)
+        if word:
+            rest = name.replace(word, "").strip("_ ")
+            found[c] = [other for other, low in numeric.items() if other != c and rest in low]
+    return {c: parts for c, parts in found.items() if parts}
+
+
+def all_totals_check(lines: DataFrame, keys: tuple[str, ...] = ("source_file", "line_no")) -> DataFrame:
+    """Every total of a table against its components (see totals_in): the keys, column_name, total, expected, difference, passed."""
+    checks = []
+    for c, parts in totals_in(lines, keys).items():
+        total, expected = F.col(c).cast("double"), sum((F.coalesce(F.col(p), F.lit(0)) for p in parts), F.lit(0)).cast("double")
+        passed = F.abs(total - expected) <= F.greatest(F.lit(0.01), 0.01 * F.abs(total))
+        checks.append(F.struct(F.lit(c).alias("column_name"), total.alias("total"), expected.alias("expected"), (total - expected).alias("difference"), passed.alias("passed")))
+    if not checks:
+        return lines.select(*keys).limit(0).selectExpr(*keys, "'' AS column_name", "0D AS total", "0D AS expected", "0D AS difference", "true AS passed")
+    return lines.select(*keys, F.inline(F.array(*checks))).where("total IS NOT NULL")
+
+
 def percentage_columns(
     lines: DataFrame,
     order: Column,

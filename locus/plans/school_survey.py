@@ -14,7 +14,10 @@ from locus.session import reliable_checkpoint
 from locus.plans.health import tree_names
 from locus.sources import area_tree as tree_io
 from locus.sources import writers
-from locus.sources.tables import read_table
+from locus.sources.tables import rank_in_blocks, read_table
+
+#: Row numbers of a stored registry that are ranked together.
+ROWS_IN_BLOCK = 1 << 16
 
 # Survey question headers of the export and their short names.
 SURVEY_RENAMES = {
@@ -88,18 +91,35 @@ def clean_batch(pruned: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFra
     return keyed, extended
 
 
+def clean_registry(registry_rows: DataFrame) -> DataFrame:
+    """School names and places of a whole registry in the spelling of the survey."""
+    levels = ("district", "subcounty", "parish", "village")
+    return registry_rows.withColumns({"school_name": text.school_name("school_name"), **{c: text.survey_place(c, F.col(c)) for c in levels}})
+
+
 def merge_into_registry(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Field-level merge of the batch into the stored registry (k-th row of an ID onto k-th row)."""
-    cols = [c for c in stored.columns]
+    """Field-level merge of the batch into the stored registry (k-th row of an ID onto k-th row).
+
+    A registry that keeps its order in `row_no` is matched by it, and inserted rows are numbered after
+    the last one, by submission. The whole result is cleaned, stored rows too, unless the registry was empty.
+    """
+    ordered = "row_no" in stored.columns
+    cols = [c for c in stored.columns if c != "row_no"]
     incoming = blank_text_nulls(batch.select(*[c for c in cols if c in batch.columns], "submission_time", "record_id"))
-    return registry.field_merge(
+    merged = registry.field_merge(
         stored,
         incoming,
-        stored_order=[F.col(c) for c in ("location_code", "school_name", "district", "subcounty", "parish", "village", "ownership")],
+        stored_order=[F.col(c) for c in (["row_no"] if ordered else ("location_code", "school_name", "district", "subcounty", "parish", "village", "ownership"))],
         batch_order=[F.col("submission_time"), F.col("record_id")],
         touched={"institution_type": F.lit("Primary")},
+        stored_block=F.floor(F.col("row_no") / F.lit(ROWS_IN_BLOCK)) if ordered else None,
         batch_block=F.to_date("submission_time"),
     )
+    if ordered:
+        last = stored.agg(F.max("row_no")).first()[0] or 0
+        new = rank_in_blocks(merged.where("row_no IS NULL"), [], F.to_date("submission_time"), [F.col("submission_time"), F.col("record_id")], "__n")
+        merged = merged.where("row_no IS NOT NULL").unionByName(new.withColumn("row_no", F.col("__n").cast("bigint") + last).drop("__n"))
+    return merged if stored.isEmpty() else clean_registry(merged)
 
 
 def run_school_survey(
@@ -139,10 +159,10 @@ def merge_school_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_survey_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry after merging the school survey as delivered: keyed by name and subcounty, not cleaned or coded."""
+    """The ordered registry after merging the school survey as delivered: keyed by name and subcounty, not coded."""
     batch = prune(read_table(spark, data_dir, "school_survey"))
     keyed = batch.withColumn("facility_id", text.facility_id(F.col("school_name"), F.col("subcounty")))
-    return merge_into_registry(keyed, read_table(spark, data_dir, "facility_registry"))
+    return merge_into_registry(keyed, read_table(spark, data_dir, "ordered_registry"))
 
 
 def school_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

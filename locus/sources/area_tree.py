@@ -37,13 +37,16 @@ def flatten_tree(tree: DataFrame) -> DataFrame:
     its own); every other node by its place in its parent's child list.
     """
     none = F.lit(None).cast("string")
-    d = tree.select(
+    # Only IDs and codes are numbered in one task, never the districts with all they hold.
+    position = F.row_number().over(Window.orderBy("code", "id")).cast("bigint")
+    numbered = tree.select("code", "id").distinct().select("code", "id", position.alias("position"))
+    d = tree.join(numbered, ["code", "id"]).select(
         F.lit(1).cast("bigint").alias("level"),
         "id",
         "name",
         "code",
         none.alias("parent_code"),
-        F.row_number().over(Window.orderBy("code", "id")).cast("bigint").alias("position"),
+        "position",
         F.col("name").alias("district"),
         none.alias("subcounty"),
         none.alias("parish"),

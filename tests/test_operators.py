@@ -12,6 +12,7 @@ from locus.operators import area_tree as tree_ops
 from locus.operators import duplicates, places, quality, registry
 from locus.operators.components import connected_components
 from locus.operators.location_codes import assign_location_codes
+from locus.plans import school_survey
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import rank_lines
 
@@ -235,3 +236,33 @@ def test_field_merge_blank_keeps_stored(spark):
     out = registry.field_merge(stored, batch, [F.col("name")], [F.col("t")], stored_block=F.lit(0)).collect()
     got = sorted((r.name, r.place, r.merge_status) for r in out)
     assert got == [("New", "Y", "updated"), ("Old", "Z", "updated"), ("Third", "W", "inserted")]
+
+
+def test_merge_follows_the_stored_order(spark):
+    """Made-up registry rows under one ID: the k-th submission updates the k-th stored row, and all rows are cleaned."""
+    names = ["row_no", *registry.REGISTRY_COLUMNS]
+    stored = spark.createDataFrame(
+        [(9, "hill_x", "Second P/S", "X Subcounty", "keep"), (4, "hill_x", "First P/S", "X", "old"), (5, "lake_x", "Lake PS", "X", "")],
+        "row_no long, facility_id string, school_name string, subcounty string, ownership string",
+    ).select(*(F.col(c) if c in ("row_no", "facility_id", "school_name", "subcounty", "ownership") else F.lit("").alias(c) for c in names))
+    batch = spark.createDataFrame(
+        [("hill_x", "Hill", "X", "new", 1, "2024-01-01"), ("hill_x", None, "X", " ", 2, "2024-01-02"), ("hill_x", "Third", "X", "c", 3, "2024-01-03"), ("pond_x", "Pond", "X", "d", 4, "2024-01-02")],
+        "facility_id string, school_name string, subcounty string, ownership string, record_id long, at string",
+    ).withColumn("submission_time", F.to_timestamp("at"))
+    merged = school_survey.merge_into_registry(batch, stored)
+    rows = {r.row_no: (r.school_name, r.subcounty, r.ownership, r.merge_status) for r in merged.collect()}
+    assert rows == {
+        4: ("Hill", "X", "new", "updated"), 9: ("Second Primary School", "X", "keep", "updated"), 5: ("Lake Primary School", "X", "", "kept"),
+        10: ("Pond", "X", "d", "inserted"), 11: ("Third", "X", "c", "inserted"),
+    }
+    assert school_survey.merge_into_registry(batch, stored.limit(0)).count() == 4
+
+
+def test_totals_and_components_from_headers(spark):
+    lines = spark.createDataFrame(
+        [("f", 1, 100, 60, 41, 5, 5), ("f", 2, 100, 60, 42, None, 1), ("f", 3, None, 1, 1, 0, 0)],
+        "source_file string, line_no long, total_beds int, ward_beds int, other_beds int, staff_sum int, staff int",
+    )
+    assert quality.totals_in(lines) == {"total_beds": ["ward_beds", "other_beds"], "staff_sum": ["staff"]}
+    found = {(r.line_no, r.column_name): (r.difference, r.passed) for r in quality.all_totals_check(lines).collect()}
+    assert found == {(1, "total_beds"): (-1, True), (2, "total_beds"): (-2, False), (1, "staff_sum"): (0, True), (3, "staff_sum"): (0, True)}

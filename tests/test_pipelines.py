@@ -119,5 +119,35 @@ def test_schools_of_a_later_file_win(spark):
     lines = spark.createDataFrame(rows, "source_file string, line_no long, school_name string, ownership string")
     found = schools.unique_schools(lines, ["source_file", "school_name", "ownership"])
     arrivals = spark.createDataFrame([("a.csv", 1), ("b.csv", 2)], "source_file string, received_at long")
-    kept = deliveries.latest_file_rows(found, arrivals, "school_name")
+    kept = enrolment.latest_file_rows(found, arrivals, "school_name")
     assert {(r.source_file, r.school_name, r.ownership) for r in kept.collect()} == {("b.csv", "Hill", "Private"), ("b.csv", "Hill", "Public"), ("a.csv", "Lake", "Public")}
+
+
+def test_enrolment_of_any_level(spark, small_dir, tmp_path):
+    """A made-up catalog that doesn't name the level of one file."""
+    t = _reader(spark, small_dir)
+    odd = t("enrolment_primary").agg(F.min("source_file")).first()[0]
+    catalog = t("file_catalog").where(F.col("file_name") != odd)
+    paths = enrolment.run_any_level(
+        spark, t("enrolment_primary"), t("enrolment_secondary"), t("area_tree"), t("facility_registry"), t("master_names"), catalog, str(tmp_path / "any")
+    )
+    summary = {r.source_file: r for r in spark.read.parquet(paths["summary"]).collect()}
+    assert len(summary) == 32 and summary[odd].institution_type == "Unknown" and summary[odd].schools > 0
+    assert sum(r.rows_in for r in summary.values()) == t("enrolment_primary").count() + t("enrolment_secondary").count()
+    types = {r[0] for r in spark.read.parquet(paths["registry"]).select("institution_type").distinct().collect()}
+    assert {"Primary", "Secondary", "Unknown"} <= types
+    assert spark.read.option("header", True).csv(paths["facts_secondary"]).count() == distinct_lines(t("enrolment_secondary")).count()
+
+
+def test_a_failing_job_stops_no_other(spark, small_dir, tmp_path):
+    """The tables without institution counts, whose file is made up to be no Parquet."""
+    for name in os.listdir(small_dir):
+        os.symlink(os.path.join(small_dir, name), tmp_path / name)
+    (tmp_path / "institution_counts.parquet").unlink()
+    (tmp_path / "institution_counts.parquet").write_text("not a table")
+    paths = deliveries.run_deliveries(spark, str(tmp_path), str(tmp_path / "out"))
+    assert "institution_counts" not in paths and spark.read.parquet(paths["registry"]).count() > 0
+    status = spark.read.parquet(paths["status"]).groupBy("job").agg(F.collect_set("status"), F.count("error")).collect()
+    found = {r[0]: (r[1], r[2]) for r in status}
+    assert found["institution_counts"][0] == ["failed"] and found["institution_counts"][1] > 0
+    assert found["enrolment_primary"] == (["ok"], 0)
