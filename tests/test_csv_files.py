@@ -24,7 +24,7 @@ def block_bytes(request, spark):
 
 def test_columns_quotes_and_missing_values(spark, tmp_path, block_bytes):
     (tmp_path / "in" / "deep er").mkdir(parents=True)
-    (tmp_path / "in" / "a b+c%20.csv").write_bytes('﻿"district",name\r\nGulu,"St. ""Mary"", East"\r\n\r\nnan," two\r\n\r\nlines,"\r\n'.encode())
+    (tmp_path / "in" / "a b+c%20.csv").write_bytes('\ufeff"district",name\r\nGulu,"St. ""Mary"", East"\r\n\r\nnan," two\r\n\r\nlines,"\r\n'.encode())
     (tmp_path / "in" / "deep er" / "b.csv").write_text("name,beds,district\n Hill ,007,N/A\nLake\n,,\n\"\",NULL,None of them\n")
     (tmp_path / "in" / "notes.txt").write_text("name\nno\n")
     found = csv_files.read_csv_lines(spark, str(tmp_path / "in"), ["district", "name", "beds"])
