@@ -77,3 +77,23 @@ def subcounty_school_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     gaps = {f"{k}_gap": F.col(f"{k}_schools") - F.col(f"reported_{k}") for k in ("primary", "secondary")}
     return profile.withColumns(gaps)
+
+
+def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learners of each primary grade against the next grade a year later, per subcounty and gender.
+
+    Lines are summed to one row per subcounty, gender and year first; the years meet after that, so the
+    join works on sums, and a place or year without a following one is left out.
+    """
+    said = F.lower(text.strip_ws("gender"))
+    gender = F.when(said.isin("girls", "f"), "girls").when(said.isin("boys", "m"), "boys").otherwise("unknown")
+    grades = [f"p{i}" for i in range(1, 8)]
+    lines = _lines(spark, data_dir, PRIMARY).select("district", "subcounty", "year", gender.alias("gender"), *grades)
+    nodes = tree_io.flatten_tree(read_table(spark, data_dir, "area_tree"))
+    coded = clean_and_code_places(lines, nodes, ["district", "subcounty"], clean=lambda level, c: text.clean_place_name(c))
+    keys = ["location_code", "gender", "year"]
+    sums = coded.groupBy(*keys).agg(F.array(*(F.coalesce(F.sum(g), F.lit(0)) for g in grades)).alias("now"))
+    later = sums.select("location_code", "gender", (F.col("year") - 1).alias("year"), F.col("now").alias("later"))
+    steps = F.array(*(F.struct(F.lit(i).cast("bigint").alias("grade"), F.get("now", F.lit(i - 1)).alias("learners"), F.get("later", F.lit(i)).alias("next_learners")) for i in range(1, 7)))
+    paired = sums.join(later, keys).select(*keys, F.inline(steps))
+    return paired.withColumn("progression", 100.0 * F.col("next_learners") / F.nullif(F.col("learners"), F.lit(0)))

@@ -72,6 +72,23 @@ def test_school_profiles(spark, small_dir):
     assert profile.groupBy("location_code", "year").count().where("count > 1").count() == 0
 
 
+def test_grade_progression(spark, tmp_path):
+    """Made-up lines of one subcounty over three years, one of them loaded twice, and one place that the tree lacks."""
+    leaf = "id: string, name: string, code: string"
+    tree = f"id string, name string, code string, subcounties array<struct<{leaf}, parishes: array<struct<{leaf}, villages: array<struct<{leaf}>>>>>>"
+    spark.createDataFrame([("d-gulu", "Gulu", "D01", [("s-gulu-moru", "Moru", "D01S01", [])])], tree).write.parquet(str(tmp_path / "area_tree.parquet"))
+    rows = [(1, "gulu ", "MORU SC", 2020, " F ", 10, 8), (1, "gulu ", "MORU SC", 2020, " F ", 10, 8), (2, "Gulu", "Moru", 2020, "girls", 10, None), (3, "Gulu", "Moru", 2021, "Girls", 0, 15)]
+    rows += [(4, "Gulu", "Moru", 2022, "GIRLS", 1, 1), (5, "Gulu", "Moru", 2021, None, 9, 9), (6, "Lira", "X", 2020, "M", 4, 4), (7, "Lira", "X", 2021, "boys", 4, 3), (8, "Gulu", "Moru", None, "f", 7, 7)]
+    schema = "source_file string, line_no long, district string, county string, subcounty string, parish string, school_name string, ownership string, year long, gender string, p1 long, p2 long, p3 long, p4 long, p5 long, p6 long, p7 long, subtotal long"
+    lines = [("f", n, d, "", s, "", "Hill", "", year, g, p1, p2, *[None] * 6) for n, d, s, year, g, p1, p2 in rows]
+    spark.createDataFrame(lines, schema).write.parquet(str(tmp_path / "enrolment_primary.parquet"))
+    found = school_profiles.grade_progression(spark, str(tmp_path))
+    assert found.count() == 18
+    assert_same_rows(found.where("grade = 1").collect(), [
+        ("D01S01", "girls", 2020, 1, 20, 15, 75.0), ("D01S01", "girls", 2021, 1, 0, 1, None), ("UG.UNK.UNK", "boys", 2020, 1, 4, 3, 75.0),
+    ])
+
+
 def test_place_reference_versions(spark, small_dir, tmp_path):
     store = str(tmp_path / "places")
     assert all_deliveries.latest_reference(spark, store) is None
