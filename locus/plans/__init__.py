@@ -56,6 +56,7 @@ REFERENCE_SQL = {
     "process_secondary_enrolment": "secondary_enrolment_facts",
     "process_exam_results": "exam_result_lines",
     "master_check_report": "master_check_by_delivery",
+    "nearest_health_facility": "nearest_facilities",
 }
 
 

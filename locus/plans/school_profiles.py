@@ -1,4 +1,4 @@
-"""Schools seen from all education deliveries: exam participation, and a profile of each subcounty."""
+"""Schools seen from all deliveries: exam participation, grade progression, subcounty profiles, a directory, and nearby health care."""
 
 from __future__ import annotations
 
@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locus.functions import text
+from locus.functions.values import read_decimal
 from locus.operators.location_codes import clean_and_code_places
+from locus.operators.nearest_places import nearest_places
+from locus.operators.quality import coordinate_status
 from locus.plans.enrolment import EXAM, PRIMARY, SECONDARY, EnrolmentSpec
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import distinct_lines, read_table
@@ -97,3 +100,46 @@ def grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = F.array(*(F.struct(F.lit(i).cast("bigint").alias("grade"), F.get("now", F.lit(i - 1)).alias("learners"), F.get("later", F.lit(i)).alias("next_learners")) for i in range(1, 7)))
     paired = sums.join(later, keys).select(*keys, F.inline(steps))
     return paired.withColumn("progression", 100.0 * F.col("next_learners") / F.nullif(F.col("learners"), F.lit(0)))
+
+
+def school_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every school that enrolment, exam results, the school survey or the registry names, and which of them do.
+
+    Names are cleaned by one set of rules for all sources, since each source spells them in its own
+    way. Records are counted per raw spelling first, so each spelling is cleaned once.
+    """
+    none = F.lit(None).cast("bigint")
+    spelled = ["source", "school_name", "subcounty"]
+
+    def named(df: DataFrame, source: str, year: Column = none, name: str = "school_name", subcounty: str = "subcounty") -> DataFrame:
+        return df.select(F.lit(source).alias("source"), F.col(name).alias("school_name"), F.col(subcounty).alias("subcounty"), year.cast("bigint").alias("year"))
+
+    def delivered(source: str) -> DataFrame:
+        lines = read_table(spark, data_dir, source).select("source_file", "line_no", "school_name", "subcounty", "year")
+        return named(distinct_lines(lines), source, F.col("year"))
+
+    parts = [delivered(spec.table) for spec in (PRIMARY, SECONDARY, EXAM)]
+    parts.append(named(read_table(spark, data_dir, "school_survey"), "school_survey", name="name_of_the_school", subcounty="sub_county"))
+    parts.append(named(read_table(spark, data_dir, "facility_registry"), "facility_registry"))
+    records = reduce(DataFrame.unionByName, parts).where(F.length(text.strip_ws("school_name")) > 0)
+    spellings = records.groupBy(*spelled).agg(F.count(F.lit(1)).alias("records"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    school = text.facility_id(text.school_name("school_name"), text.survey_place("subcounty", "subcounty"))
+    return spellings.groupBy(school.alias("facility_id")).agg(
+        F.array_sort(F.collect_set("source")).alias("sources"), F.sum("records").alias("records"), F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year")
+    )
+
+
+def _located(df: DataFrame, latitude: str, longitude: str) -> DataFrame:
+    """`df` with `latitude` and `longitude` as numbers, null unless both are valid."""
+    valid = F.col("status") == "valid"
+    return coordinate_status(df, latitude, longitude).withColumns(
+        {name: F.when(valid, read_decimal(F.col(c).cast("string"))) for name, c in (("latitude", latitude), ("longitude", longitude))}
+    )
+
+
+def nearest_health_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health facility nearest to each surveyed school, and its distance in km; null where coordinates are unusable."""
+    schools = _located(read_table(spark, data_dir, "school_survey"), "geo_location_latitude", "geo_location_longitude").select("record_id", "latitude", "longitude")
+    facilities = _located(distinct_lines(read_table(spark, data_dir, "health_survey")), "geo_points_latitude", "geo_points_longitude")
+    found = nearest_places(schools, facilities.select("latitude", "longitude", F.struct("source_file", "line_no", "health_facility_name").alias("place")))
+    return schools.join(found, ["latitude", "longitude"], "left").select("record_id", "distance_km", "place.*")

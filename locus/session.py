@@ -49,15 +49,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing `df` to the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and keep it for reuse by the next steps of a short, fixed chain.
-
-    For loops with a fixed, small number of steps over tables the size of the
-    hierarchy. Lost blocks are recomputed from the (short) lineage; unbounded
-    iterations use reliable_checkpoint instead.
-    """
-    df = df.persist()
-    df.count()
-    return df
