@@ -111,7 +111,8 @@ def test_long_inverted_lists_and_blocks(spark, monkeypatch):
     assert {r.component_id for r in found} == {0} and len(found) == 40
 
 
-def test_benchmark_passages(spark, docs, texts):
+@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 90])
+def test_benchmark_passages(spark, docs, texts, part_bytes):
     long = next(t for _, t in texts if t and len(t) > 9000).split()
     items = [("b", " ".join(long[40:70]).upper()), ("a", " ".join(long[60:75])), ("short", "Kara!"), (None, "lo lo"), ("none", None), ("far", "word " * 20)]
     benchmark = spark.createDataFrame(items, "item_id string, text string")
@@ -120,7 +121,9 @@ def test_benchmark_passages(spark, docs, texts):
         words = pattern.findall(fold(text))
         size = min(13, len(words))
         windows += [(item, words[i : i + size]) for i in range(len(words) - size + 1) if size]
-    for r in decontamination.find_benchmark_passages(docs, benchmark).collect():
+    marked = decontamination.find_benchmark_passages(docs.union(docs.limit(5)), benchmark, part_bytes=part_bytes).collect()
+    assert len(marked) == len(texts) + 5
+    for r in marked:
         words, hit, found = pattern.findall(fold(dict(texts)[r.doc_id])), set(), set()
         for item, window in windows:
             for i in range(len(words) - len(window) + 1):
