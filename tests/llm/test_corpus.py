@@ -161,14 +161,13 @@ def test_chat_examples(spark):
     assert (back[2].n_turns, back[2].loss_chars) == (1, 0)
 
 
-def test_nearest(spark, monkeypatch):
-    monkeypatch.setattr(nearest, "VECTORS_IN_BLOCK", 200)
-    monkeypatch.setattr(nearest, "LEAF", 8)
+@pytest.mark.parametrize("limits", [{}, {"block": 40, "query_block": 7, "leaf": 8}])
+def test_nearest(spark, limits):
     rng = np.random.default_rng(5)
     vectors = np.floor(200 * (rng.integers(0, 4, (600, 1)) + rng.normal(size=(600, 6)) / 4))
     vectors[50:90] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, None), (910, [1.0, None]), (920, [float("nan")] * 6)]
-    found = nearest.nearest_vectors(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") % 10 == 0, k=4)
+    found = nearest.nearest_vectors(spark.createDataFrame(rows, "id long, vector array<double>"), F.col("id") % 10 == 0, k=4, **limits)
     expected = set()
     for q in range(0, 600, 10):
         scores = vectors @ vectors[q]
@@ -177,6 +176,19 @@ def test_nearest(spark, monkeypatch):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_vectors_of_many_widths(spark, monkeypatch):
+    """Made-up vectors: widths that no pivot has, empty vectors, one vector alone, and no rows."""
+    monkeypatch.setattr(nearest, "PIVOTS", 3)
+    rows = [(i, [float(i)] * (i % 4)) for i in range(40)] + [(100, [1.0] * 9)]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    expected = set()
+    for q, v in rows:
+        scores = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), i) for i, w in rows if len(w) == len(v) and i != q)
+        expected |= {(q, n + 1, i, int(-s)) for n, (s, i) in enumerate(scores[:2])}
+    assert {tuple(r) for r in nearest.nearest_vectors(vectors, F.lit(True), k=2, block=5, leaf=2).collect()} == expected
+    assert nearest.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
 def test_url_lists(spark):
     def day(n: int) -> datetime:
         return datetime(2024, 1, n)
