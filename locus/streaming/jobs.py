@@ -27,21 +27,27 @@ from locus.functions import classify, text
 from locus.plans.enrolment import PRIMARY, clean_facts
 from locus.sources import area_tree as tree_io
 from locus.sources.tables import LINE_KEY, read_table, table_path
+from locus.sources.writers import stored_lines
 from locus.session import ensure_checkpoint_dir
 
 
+#: Landed bytes that one micro-batch takes, about what a stop can cost in repeated work.
+BATCH_BYTES = 4 << 30
+
+
 def _run_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, data_dir: str, table: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """A landed table as a file stream.
 
-    A table stored as a folder is streamed file by file; a table stored as one
-    file is picked out of `data_dir` by name.
+    A micro-batch takes files up to `batch_bytes` (at least one), so a backlog of many
+    small files doesn't cost one batch each. A table stored as one file is picked out
+    of `data_dir` by name.
     """
     schema = read_table(spark, data_dir, table).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     path = table_path(data_dir, table)
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(jpath).isDirectory():
@@ -95,15 +101,12 @@ def stream_catalog_classification(spark: SparkSession, data_dir: str) -> DataFra
 def append_new_facts(batch: DataFrame, nodes: DataFrame, sink: str) -> None:
     """Clean one micro-batch of landed lines and append the lines not yet in the sink.
 
-    Only the sink's partitions of files in this batch are read.
+    Only the sink's folders of files in this batch are listed and read.
     """
-    spark = batch.sparkSession
     facts = clean_facts(batch, nodes, PRIMARY)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(sink)
-    if folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        files = [r.source_file for r in batch.select("source_file").distinct().collect()]
-        written = spark.read.schema(facts.schema).parquet(sink).where(F.col("source_file").isin(files))
-        facts = facts.join(written.select(*LINE_KEY), list(LINE_KEY), "left_anti")
+    written = stored_lines(batch, sink)
+    if written is not None:
+        facts = facts.join(written, list(LINE_KEY), "left_anti")
     # Group rows by file and block of lines before the partitioned write, so a
     # task writes whole blocks: few files per delivery, and a large delivery
     # is still spread over many tasks.

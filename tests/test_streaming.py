@@ -65,3 +65,25 @@ def test_catalog_stream_labels_every_file_once(spark, small_dir, tmp_path):
     got = spark.read.parquet(str(tmp_path / "labels"))
     assert got.count() == catalog.count()
     assert_same_rows(got.collect(), jobs.catalog_labels(catalog).collect())
+
+
+def _land_table(df, root, table, files):
+    for i in range(files):
+        df.filter(F.pmod(F.xxhash64(*df.columns[:2]), F.lit(files)) == i).coalesce(1).write.mode("append").parquet(str(root / f"{table}.parquet"))
+
+
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    _land_table(read_table(spark, small_dir, "enrolment_primary"), tmp_path, "enrolment_primary", 5)
+
+    def batches(**options):
+        name = f"q{len(options)}"
+        stream = jobs._stream(spark, str(tmp_path), "enrolment_primary", **options)
+        seen = []
+        query = stream.writeStream.foreachBatch(lambda df, epoch: seen.append(df.count())).option("checkpointLocation", str(tmp_path / name))
+        query.trigger(availableNow=True).start().awaitTermination()
+        return seen
+
+    every = read_table(spark, small_dir, "enrolment_primary").count()
+    assert batches() == [every]
+    limited = batches(batch_bytes=1)
+    assert len(limited) == 5 and sum(limited) == every
