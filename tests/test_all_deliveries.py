@@ -11,7 +11,7 @@ from conftest import assert_same_rows, table_dirs
 from locus.operators import quality
 from locus.plans import all_deliveries, checks, enrolment, school_profiles
 from locus.sources.tables import read_table
-from locus.sources.writers import append_lines, read_appended
+from locus.sources.writers import append_lines, read_appended, stored_lines
 
 
 def test_percentage_columns_are_chosen_per_file(spark):
@@ -112,3 +112,17 @@ def test_append_again_and_after_a_broken_load(spark, tmp_path):
         append_lines(df, store)
     rows = read_appended(spark, store).select("source_file", "line_no", "code", "n", "share").collect()
     assert_same_rows(rows, [("2024", 1, "007", 5, None), ("2024", 2, None, 6, None), ("b=c/d", 1, None, None, 2.5), ("b=c/d", 2, None, None, None)])
+
+
+def test_append_looks_only_at_its_own_deliveries(spark, tmp_path):
+    """Made-up deliveries, one with a name that a folder can't have as it is."""
+    store = str(tmp_path / "store")
+    lines = spark.createDataFrame([("a=1/b %.csv", 1, 5), ("a=1/b %.csv", 2, 6), ("c.csv", 1, 7)], "source_file string, line_no long, n int")
+    one = lines.where("source_file != 'c.csv'")
+    assert stored_lines(one, store) is None
+    append_lines(lines, store)
+    known = stored_lines(one, store)
+    assert len(known.inputFiles()) == 1
+    assert sorted(tuple(r) for r in known.select("source_file", "line_no").collect()) == [("a=1/b %.csv", 1), ("a=1/b %.csv", 2)]
+    append_lines(one, store, ["a=1/b %.csv"])
+    assert read_appended(spark, store).count() == 3
