@@ -87,3 +87,13 @@ def test_small_files_share_a_batch(spark, small_dir, tmp_path):
     assert batches() == [every]
     limited = batches(batch_bytes=1)
     assert len(limited) == 5 and sum(limited) == every
+
+
+def test_registry_gets_one_version_from_small_files(spark, small_dir, tmp_path, monkeypatch):
+    _land_table(read_table(spark, small_dir, "school_survey"), tmp_path, "school_survey", 4)
+    read_table(spark, small_dir, "facility_registry").write.parquet(str(tmp_path / "facility_registry.parquet"))
+    monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path / "run"))
+    got = jobs.stream_school_survey_upsert(spark, str(tmp_path)).collect()
+    assert sorted(p.name for p in (tmp_path / "run" / "versions").iterdir()) == ["v-start", "v0"]
+    monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path / "whole"))
+    assert_same_rows(got, jobs.stream_school_survey_upsert(spark, small_dir).collect())
