@@ -97,3 +97,11 @@ def test_registry_gets_one_version_from_small_files(spark, small_dir, tmp_path,
     assert sorted(p.name for p in (tmp_path / "run" / "versions").iterdir()) == ["v-start", "v0"]
     monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path / "whole"))
     assert_same_rows(got, jobs.stream_school_survey_upsert(spark, small_dir).collect())
+
+
+def test_catalog_labels_small_files_together(spark, small_dir, tmp_path, monkeypatch):
+    catalog = read_table(spark, small_dir, "file_catalog")
+    _land_table(catalog, tmp_path, "file_catalog", 4)
+    monkeypatch.setattr(jobs, "_run_folder", lambda *_: str(tmp_path / "run"))
+    assert_same_rows(jobs.stream_catalog_classification(spark, str(tmp_path)).collect(), jobs.catalog_labels(catalog).collect())
+    assert [p.name for p in (tmp_path / "run" / "checkpoint" / "commits").iterdir() if p.name.isdigit()] == ["0"]
