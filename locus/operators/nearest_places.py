@@ -1,17 +1,18 @@
 """The nearest of many places on Earth to each position, without comparing all pairs.
 
-Places are grouped into nested cells of a grid, each 16 x 16 times finer than the one
+Places are grouped into nested cells of a grid, each 4 x 4 times finer than the one
 before. A cell keeps the smallest box (in space, not on the map) around its places, which
-bounds how near and how far its nearest place can be. A search opens only cells that can
-still hold the nearest place, so the work for a position hardly depends on how many places
-there are or how far away they lie.
+bounds how near and how far its nearest place can be. The places in a position's own cells
+limit how far its nearest place can be. With that limit known first, a search drops every
+cell beyond it where the cell is met, so few rows of a position are shuffled, however many
+places there are or how far away they lie.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locus.session import reliable_checkpoint
@@ -19,7 +20,7 @@ from locus.session import reliable_checkpoint
 EARTH_RADIUS_KM = 6371.0
 #: Cells of the finest grid per degree, and how many finer grids lie below the coarsest, whose cells are 8 degrees wide.
 CELLS_PER_DEGREE = 512
-FINER_GRIDS = 3
+FINER_GRIDS = 6
 AXES = ("x", "y", "z")
 #: Rounding of bounds, in Earth radii (a few micrometres): cells this close to the limit stay.
 SLACK = 1e-12
@@ -37,17 +38,23 @@ def _with_axes(df: DataFrame) -> DataFrame:
     return df.withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
 
 
-def _still_possible(pairs: DataFrame) -> DataFrame:
-    """Pairs of a position and a cell whose nearest place may be the nearest of all."""
+def _length(parts: list[Column]) -> Column:
+    return F.sqrt(reduce(lambda a, b: a + b, (p * p for p in parts)))
+
 
-    def length(parts: list[Column]) -> Column:
-        return F.sqrt(reduce(lambda a, b: a + b, (p * p for p in parts)))
+def _least() -> Column:
+    """How near a place of the cell can be to the position, along a straight line."""
+    return _length([F.greatest(F.lit(0.0), F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES])
 
-    least = length([F.greatest(F.lit(0.0), F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in AXES])
-    most = length([F.greatest(F.abs(F.col(f"low_{a}") - F.col(a)), F.abs(F.col(f"high_{a}") - F.col(a))) for a in AXES])
-    limit = F.min(most).over(Window.partitionBy("latitude", "longitude"))
-    kept = pairs.withColumns({"least": least, "limit": limit}).where(F.col("least") <= F.col("limit") + SLACK)
-    return kept.select("latitude", "longitude", *AXES, "row", "column")
+
+def _most() -> Column:
+    """How far the cell's nearest place can be from the position at most."""
+    return _length([F.greatest(F.abs(F.col(f"low_{a}") - F.col(a)), F.abs(F.col(f"high_{a}") - F.col(a))) for a in AXES])
+
+
+def _still_possible(pairs: DataFrame) -> DataFrame:
+    """Pairs of a position and a cell that may hold its nearest place."""
+    return pairs.where(_least() <= F.col("limit") + SLACK).select("latitude", "longitude", *AXES, "limit", "row", "column")
 
 
 def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
@@ -62,23 +69,31 @@ def nearest_places(positions: DataFrame, places: DataFrame) -> DataFrame:
     spots = places.where(known).groupBy("latitude", "longitude").agg(F.min("place").alias("place"))
     row, column = (F.floor((F.col(c) + shift) * CELLS_PER_DEGREE).cast("int") for c, shift in (("latitude", 90), ("longitude", 180)))
     spots = reliable_checkpoint(_with_axes(spots).withColumns({"row": row, "column": column}))
+    wanted = _with_axes(positions.where(known).select("latitude", "longitude").distinct())
 
     grids = [spots.groupBy("row", "column").agg(*(f(a).alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max))))]
     for _ in range(FINER_GRIDS):
-        outer = (F.shiftright(c, 4).alias(c) for c in ("row", "column"))
+        outer = (F.shiftright(c, 2).alias(c) for c in ("row", "column"))
         grids.append(grids[-1].groupBy(*outer).agg(*(f(f"{name}_{a}").alias(f"{name}_{a}") for a in AXES for name, f in (("low", F.min), ("high", F.max)))))
 
     # the coarsest grid has at most 23 x 46 cells on the whole Earth
     coarsest = grids.pop()
     cells = [F.struct(*(F.lit(v).alias(c) for c, v in cell.asDict().items())) for cell in coarsest.collect()]
     start = F.inline(F.array(*cells)) if cells else F.inline(F.array_repeat(F.struct(*(F.lit(None).cast(f.dataType).alias(f.name) for f in coarsest.schema)), 0))
-    found = _still_possible(_with_axes(positions.where(known).select("latitude", "longitude").distinct()).select("*", start))
+    own = F.inline(F.array(*(F.struct(F.lit(i).alias("grid"), F.shiftright(row, 2 * i).alias("row"), F.shiftright(column, 2 * i).alias("column")) for i in range(FINER_GRIDS))))
+    boxes = reduce(DataFrame.unionByName, (grid.withColumn("grid", F.lit(i)) for i, grid in enumerate(grids)))
+    around = wanted.select("*", own).join(boxes, ["grid", "row", "column"])
+    bounds = (pairs.select("latitude", "longitude", _most().alias("most")) for pairs in (around, wanted.select("*", start)))
+    limits = reduce(DataFrame.unionByName, bounds).groupBy("latitude", "longitude").agg(F.min("most").alias("limit"))
+
+    found = _still_possible(_with_axes(limits).select("*", start))
     for grid in reversed(grids):
-        inner = grid.withColumns({"outer_row": F.shiftright("row", 4), "outer_column": F.shiftright("column", 4)})
+        inner = grid.withColumns({"outer_row": F.shiftright("row", 2), "outer_column": F.shiftright("column", 2)})
         outer = found.withColumnsRenamed({"row": "outer_row", "column": "outer_column"})
         found = _still_possible(outer.join(inner, ["outer_row", "outer_column"]))
 
-    ends = spots.select("row", "column", F.col("latitude").alias("to_latitude"), F.col("longitude").alias("to_longitude"), "place")
+    ends = spots.withColumnsRenamed({c: f"to_{c}" for c in ("latitude", "longitude", *AXES)})
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("to_latitude"), F.col("to_longitude"))
-    nearest = found.join(ends, ["row", "column"]).groupBy("latitude", "longitude").agg(F.min(F.struct(distance.alias("distance_km"), "place")).alias("nearest"))
+    within = _length([F.col(a) - F.col(f"to_{a}") for a in AXES]) <= F.col("limit") + SLACK
+    nearest = found.join(ends, ["row", "column"]).where(within).groupBy("latitude", "longitude").agg(F.min(F.struct(distance.alias("distance_km"), "place")).alias("nearest"))
     return nearest.select("latitude", "longitude", "nearest.*")

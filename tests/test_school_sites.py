@@ -30,6 +30,8 @@ def test_nearest_places_anywhere_on_earth(spark):
     to = spark.createDataFrame(places, "latitude double, longitude double, place int")
     at = spark.createDataFrame(positions, "latitude double, longitude double")
     assert_same_rows(nearest_places(at, to).collect(), expected)
+    # pairs of positions and cells are dropped where they meet, without a window that would shuffle them first
+    assert "Window" not in nearest_places(at, to)._jdf.queryExecution().optimizedPlan().toString()
     assert nearest_places(at, to.limit(0)).count() == 0 and nearest_places(at.limit(0), to).count() == 0
 
 
