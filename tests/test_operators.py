@@ -185,6 +185,13 @@ def test_similar_names_with_other_limits(spark):
     assert {(r.name_1, r.name_2) for r in single} == {("a b c d e", "e q")}
 
 
+def test_pairs_of_names_are_not_shuffled(spark):
+    """The last join brings names together at a word; nothing is joined to the pairs afterwards."""
+    lines = spark.createDataFrame([("f", 1, "a b c")], "source_file string, line_no long, name string")
+    plan = duplicates.similar_names(lines, "name")._jdf.queryExecution().optimizedPlan().toString()
+    assert "(word#" in next(line for line in plan.splitlines() if "Join" in line)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 900L, 900L UNION ALL SELECT 901L, 900L"))
     found = connected_components(links, "a", "b").groupBy("component").count().collect()
