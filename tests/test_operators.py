@@ -192,6 +192,20 @@ def test_pairs_of_names_are_not_shuffled(spark):
     assert "(word#" in next(line for line in plan.splitlines() if "Join" in line)
 
 
+def test_few_links_give_the_same_clusters(spark):
+    """Made-up names of 1 to 11 words, and a crowd that shares four of five words."""
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(40)]
+    names = [" ".join(rng.sample(words, rng.choice([1, 2, 3, 4, 5, 6, 7, 8, 9, 11]))) for _ in range(150)]
+    names += [" ".join(rng.sample(n.split(), len(n.split())) + rng.sample(words, rng.randint(0, 3))) for n in names[:60]]
+    names += [f"st. {w}x health centre iii" for w in words] + [None]
+    lines = spark.createDataFrame([("f", i, n) for i, n in enumerate(names)], "source_file string, line_no long, name string")
+    pairs, links = duplicates.similar_names(lines, "name"), duplicates.similar_name_links(lines, "name")
+    assert_same_rows(duplicates.connected_names(links).collect(), duplicates.connected_names(pairs).collect())
+    crowd = "name_1 LIKE '%health centre%'"
+    assert pairs.where(crowd).count() == 40 * 39 / 2 and links.where(crowd).count() == 39
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.sql("SELECT 900L, 900L UNION ALL SELECT 901L, 900L"))
     found = connected_components(links, "a", "b").groupBy("component").count().collect()
