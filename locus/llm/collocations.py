@@ -2,7 +2,7 @@
 
 Counts come from truncated suffix trees over words, built in vertical parts. Every word
 starts a suffix of up to three words of its piece. A suffix belongs to the part of its first
-word; where that word starts more suffixes than a part may hold, the first two words decide.
+word; where that word starts a large share of what a part may hold, the first two words decide.
 Each part is built alone, in one task, and the number of times a phrase occurs is the total
 of the leaves below its node.
 
@@ -13,6 +13,7 @@ fills a third of the corpus costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,14 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from locus.llm.frames import map_batches, table
+from locus.llm.frames import table
 from locus.llm.words import mix, text_slices
 from locus.session import reliable_checkpoint
 
 PIECE_ENDS, BLANKS = r"[.,;:!?\x0A-\x0D]", r"[\x20\x09]+"
 
 #: Suffixes that one part of the tree may hold; a task needs about 100 bytes for each.
-PART_SUFFIXES = 1 << 21
+PART_SUFFIXES = 1 << 20
 
 #: Bytes of text whose suffixes are counted together before they are sent.
 SLICE_BYTES = 8 << 20
@@ -65,17 +66,15 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray, np.nd
         yield langs.dictionary, piece, of_text[row:to][text], word, words
 
 
-def count_words(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word by language, and a row without word for all words of the language."""
-    out = []
-    for langs, _, lang, word, words in _slices(batch):
+    for langs, _, lang, word, words in chain.from_iterable(map(_slices, batches)):
         pair, n = np.unique(lang * np.int64(len(words) or 1) + word, return_counts=True)
         of_lang, of_word = np.divmod(pair, len(words) or 1)
         code = mix(_codes(words)[of_word] + _codes(langs)[of_lang] * _LANG) | np.uint64(1)
-        out.append(pa.table([langs.take(pa.array(of_lang)), words.take(pa.array(of_word)), code.view(np.int64), n], ["lang", "word", "code", "n"]))
+        yield pa.RecordBatch.from_arrays([langs.take(pa.array(of_lang)), words.take(pa.array(of_word)), pa.array(code.view(np.int64)), pa.array(n)], ["lang", "word", "code", "n"])
         total = np.bincount(lang, minlength=len(langs))
-        out.append(pa.table([langs, pa.nulls(len(langs), words.type), np.zeros(len(langs), np.int64), total], ["lang", "word", "code", "n"]))
-    return pa.concat_tables(out).combine_chunks().to_batches()[0] if out and sum(map(len, out)) else None
+        yield pa.RecordBatch.from_arrays([langs, pa.nulls(len(langs), words.type), pa.array(np.zeros(len(langs), np.int64)), pa.array(total)], ["lang", "word", "code", "n"])
 
 
 def _merge(w1: np.ndarray, w2: np.ndarray, w3: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -94,11 +93,11 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def _suffixes(parts: int, heavy: np.ndarray):
-    """A function that sends the different suffixes of a batch to their parts, the first word once for all that share it."""
+    """A function that sends the different suffixes of each slice to their parts, the first word once for all that share it."""
 
-    def each(batch: pa.RecordBatch) -> pa.RecordBatch | None:
-        rows: dict[str, list] = {c: [] for c in ("part", "w1", "runs", "w2", "w3", "n")}
-        for langs, piece, lang, word, words in _slices(batch):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for langs, piece, lang, word, words in chain.from_iterable(map(_slices, batches)):
+            rows: dict[str, list] = {c: [] for c in ("part", "w1", "runs", "w2", "w3", "n")}
             w1 = mix(_codes(words)[word] + _codes(langs)[lang] * _LANG) | np.uint64(1)
             w2, w3 = np.zeros_like(w1), np.zeros_like(w1)
             one, two = piece[1:] == piece[:-1], piece[2:] == piece[:-2]
@@ -117,9 +116,9 @@ def _suffixes(parts: int, heavy: np.ndarray):
                 rows["w2"].append(w2[a:b].tobytes())
                 rows["w3"].append(w3[a:b].tobytes())
                 rows["n"].append(n[a:b].astype(np.int32).tobytes())
-        return pa.RecordBatch.from_pydict(rows, pa.schema([("part", pa.int64()), *((c, pa.binary()) for c in ("w1", "runs", "w2", "w3", "n"))]))
+            yield pa.RecordBatch.from_pydict(rows, pa.schema([("part", pa.int64()), *((c, pa.binary()) for c in ("w1", "runs", "w2", "w3", "n"))]))
 
-    return each
+    return run
 
 
 def _nodes(leaves: tuple[np.ndarray, ...], least: int, heavy: np.ndarray) -> pa.RecordBatch:
@@ -168,14 +167,16 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int, part_suffixes:
     """How often each phrase of 1 to 3 words occurs, for those with `least` occurrences or more.
 
     `words` has the `code` and count `n` of words by language. Returns w1, w2, w3 (codes; 0 where the
-    phrase is shorter) and n. At most one word in `part_suffixes` is heavy, so the list of heavy
-    words that goes to every task has at most (all words / part_suffixes) codes of 8 bytes.
+    phrase is shorter) and n. A word is heavy if it would fill a quarter of a part, so parts are of
+    much the same size, and the list of heavy words that goes to every task has at most
+    (4 * all words / part_suffixes) codes of 8 bytes. There are as many tasks as parts: Arrow hands
+    a task most of its rows at once, so they must be few.
     """
     total = words.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
-    heavy = np.array([r.code for r in words.where("word IS NOT NULL").where(F.col("n") > part_suffixes).select("code").collect()], dtype=np.int64).view(np.uint64)
+    heavy = np.array([r.code for r in words.where("word IS NOT NULL").where(F.col("n") > part_suffixes // 4).select("code").collect()], dtype=np.int64).view(np.uint64)
     parts = total // part_suffixes + 1
-    sent = map_batches(texts, _suffixes(parts, heavy), "part long, w1 binary, runs binary, w2 binary, w3 binary, n binary")
-    by_part = sent.repartition("part").sortWithinPartitions("part")
+    sent = texts.mapInArrow(_suffixes(parts, heavy), "part long, w1 binary, runs binary, w2 binary, w3 binary, n binary")
+    by_part = sent.repartition(parts, "part").sortWithinPartitions("part")
     nodes = by_part.mapInArrow(_subtrees(least, heavy, part_suffixes), _NODE)
     return nodes.groupBy("w1", "w2", "w3").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
@@ -200,7 +201,7 @@ def collocations(documents: DataFrame, least: int = 10, covered_percent: int = 5
     words of the language) and score.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    words = map_batches(texts, count_words, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
+    words = texts.mapInArrow(count_words, "lang string, word string, code long, n long").groupBy("lang", "word", "code").agg(F.sum("n").alias("n"))
     words = reliable_checkpoint(words.where((F.col("n") >= least) | F.col("word").isNull()))
     nodes = reliable_checkpoint(phrase_counts(texts, words, least, part_suffixes))
 

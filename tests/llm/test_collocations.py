@@ -6,8 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from locus.llm import collocations as module
 from locus.llm.collocations import collocations
 
 SCHEMA = "doc_id long, lang string, text string, word string, n long"
@@ -61,3 +64,13 @@ def test_same_as_counting_every_phrase(spark, rows, part):
 
 def test_empty_table(spark, rows):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_a_task_sends_its_suffixes_slice_by_slice(monkeypatch):
+    """What a task holds depends on the slice, not on how many texts come in one batch."""
+    monkeypatch.setattr(module, "SLICE_BYTES", 1000)
+    texts = pa.record_batch({"lang": ["xa"] * 50, "text": [f"w{i} and then some more of it " * 10 for i in range(50)]})
+    sent = list(module._suffixes(4, np.array([], np.uint64))(iter([texts])))
+    assert len(sent) >= 10
+    suffixes = sum(int(np.frombuffer(n.as_buffer(), np.int32).sum()) for batch in sent for n in batch["n"])
+    assert suffixes == 50 * 70
