@@ -126,3 +126,17 @@ def test_append_looks_only_at_its_own_deliveries(spark, tmp_path):
     assert sorted(tuple(r) for r in known.select("source_file", "line_no").collect()) == [("a=1/b %.csv", 1), ("a=1/b %.csv", 2)]
     append_lines(one, store, ["a=1/b %.csv"])
     assert read_appended(spark, store).count() == 3
+
+
+def test_append_of_known_lines_writes_nothing(spark, tmp_path):
+    """Made-up delivery, sent again as it was and then with one more line."""
+    store = tmp_path / "store"
+    lines = spark.createDataFrame([("a.csv", 1, 5), ("a.csv", 1, 5), ("a.csv", 2, 6)], "source_file string, line_no long, n int")
+    files = lambda: {p: p.stat().st_mtime_ns for p in store.rglob("*")}
+    append_lines(lines, str(store), ["a.csv"])
+    before = files()
+    append_lines(lines, str(store), ["a.csv"])
+    assert files() == before
+    append_lines(lines.unionByName(spark.createDataFrame([("a.csv", 3, 7)], lines.schema)), str(store), ["a.csv"])
+    rows = read_appended(spark, str(store)).select("source_file", "line_no", "n").collect()
+    assert_same_rows(rows, [("a.csv", 1, 5), ("a.csv", 2, 6), ("a.csv", 3, 7)])
